@@ -126,9 +126,9 @@ def fill_missing(df: DataFrame, keep: Sequence[str] = ("date",)) -> DataFrame:
 
 def excluded_cohorts(raw_cohorts: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed cohort rows with a parsed date, after the network exclusion, before the fill."""
-    typed = select_cohort_columns(raw_cohorts).withColumn(
-        "date", parse_date("date", cfg.date_formats)
-    )
+    typed = select_cohort_columns(raw_cohorts)
+    if dict(typed.dtypes)["date"] != "date":
+        typed = typed.withColumn("date", parse_date("date", cfg.date_formats))
     return exclude_networks(typed, cfg.excluded_networks)
 
 
@@ -197,8 +197,9 @@ def conform_spend(
     date, and ``spend_cpi`` = cost / installs with signed infinity on zero
     installs. Every row counts, repeats included.
     """
+    date = F.col("date") if dict(raw_spend.dtypes)["date"] == "date" else parse_date("date", cfg.date_formats)
     prepared = raw_spend.select(
-        parse_date("date", cfg.date_formats).alias("date"),
+        date.alias("date"),
         "source",
         source_to_network("source", cfg).alias("network"),
         normalize_os("os").alias("os"),

@@ -7,14 +7,19 @@ Parquet) and returns a lazy DataFrame with the query's published columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.config import DEFAULT_CONFIG, ReportConfig
+from cohortlens.config import DEFAULT_CONFIG, VUNGLE, ReportConfig
+from cohortlens.operators import analytics, audit, current, reports
 from cohortlens.operators.conform import CONFORMED_COHORT_COLUMNS
 from cohortlens.operators.joins import JOINED_COLUMNS
 from cohortlens.operators.measures import DECISION_COLUMNS, MEASURE_COLUMNS
+from cohortlens.plans import weekly
 from cohortlens.plans.pipeline import ReportPipeline
+from cohortlens.session import new_work_dir
+from cohortlens.sources import validate
+from cohortlens.sources.exports import ExportLocations
 
 MEASURED_COLUMNS: tuple[str, ...] = (
     "date",
@@ -86,3 +91,367 @@ def publisher_report(spark: SparkSession, folder: str) -> DataFrame:
 def install_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """First and last install date of the report's cohort rows."""
     return pipeline(spark, folder).date_range
+
+
+# --- views of the reports ----------------------------------------------------
+
+ALL_CHANNELS_COLUMNS: tuple[str, ...] = (
+    "date",
+    "network",
+    "os",
+    "country",
+    "campaign_uni",
+    "cost",
+    "installs",
+    "d1_arpu",
+    "d3_arpu",
+    "d7_arpu",
+    "d180_arpu",
+    "cohort_day_0",
+    "cohort_day_3",
+    "cohort_day_7",
+    "d1_net_revenue",
+    "d3_net_revenue",
+    "d7_net_revenue",
+    "average_cpi",
+    "average_ecpi_check",
+)
+
+SLICE_COLUMNS: tuple[str, ...] = (
+    "date",
+    "network",
+    "os",
+    "country",
+    "campaign_uni",
+    "cost",
+    "installs",
+    "cohort_day_0",
+    "cohort_day_7",
+    "d7_net_revenue",
+    "d7_arpu",
+    "d180_arpu",
+    "average_cpi",
+    "average_ecpi_check",
+)
+
+
+def all_video_channels_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign report rows of the four main video networks, null measures as 0."""
+    report = pipeline(spark, folder).campaign_report.select(*ALL_CHANNELS_COLUMNS)
+    return reports.all_video_channels(report)
+
+
+def network_slice_report(spark: SparkSession, folder: str, network: str = VUNGLE) -> DataFrame:
+    """One network's campaign report rows."""
+    report = pipeline(spark, folder).campaign_report.select(*SLICE_COLUMNS)
+    return reports.network_slice(report, network)
+
+
+def campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign report summed over dates per OS, network, campaign and country."""
+    return reports.campaign_summary(pipeline(spark, folder).campaign_report)
+
+
+def campaign_report_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """The campaign report in key order, numbered by position."""
+    report = pipeline(spark, folder).campaign_report
+    ordered = reports.order_report(report)
+    position = F.row_number().over(
+        Window.orderBy(*[F.col(k).asc_nulls_first() for k in reports.CAMPAIGN_KEYS])
+    )
+    return ordered.select(
+        position.cast("long").alias("position"),
+        "date",
+        "network",
+        "os",
+        "country",
+        "campaign_uni",
+        "cost",
+        "cohort_day_0",
+        "d7_net_revenue",
+        "d7_arpu",
+        "average_cpi",
+    ).orderBy("position")
+
+
+def campaign_report_for_period(
+    spark: SparkSession, folder: str, start_date: str = "2018-07-14", end_date: str = "2018-07-21"
+) -> DataFrame:
+    """The campaign report for install dates in [start_date, end_date]."""
+    return weekly.campaign_report_for_period(
+        spark, ExportLocations.in_folder(folder), start_date, end_date
+    )
+
+
+def creative_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The publisher report cut by creative instead of adgroup."""
+    return reports.creative_report(pipeline(spark, folder).measured)
+
+
+def install_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.install_count_reconciliation(pipeline(spark, folder).campaign_report)
+
+
+def roas_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.roas_by_campaign(pipeline(spark, folder).campaign_report)
+
+
+def network_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.network_daily_summary(pipeline(spark, folder).campaign_report)
+
+
+def rolling_7day_cpi(spark: SparkSession, folder: str) -> DataFrame:
+    daily = analytics.network_daily_summary(pipeline(spark, folder).campaign_report)
+    return analytics.rolling_7day_cpi(daily)
+
+
+def country_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_performance(pipeline(spark, folder).campaign_report)
+
+
+def projected_ltv_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.projected_ltv_by_campaign(pipeline(spark, folder).campaign_report)
+
+
+def network_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.network_week_over_week(pipeline(spark, folder).campaign_report)
+
+
+def platform_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.platform_comparison(pipeline(spark, folder).campaign_report)
+
+
+def top_publishers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_publishers_by_revenue(pipeline(spark, folder).publisher_report)
+
+
+# --- joined, measured and decided rows --------------------------------------
+
+
+def infinite_arpu_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.infinite_arpu_rows(pipeline(spark, folder).measured)
+
+
+def unmatched_cohort_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unmatched_cohort_cells(pipeline(spark, folder).measured)
+
+
+def unmatched_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unmatched_spend(pipeline(spark, folder).matched)
+
+
+def bucket_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bucket_summary(pipeline(spark, folder).decided)
+
+
+def publisher_pause_list(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.publisher_pause_list(pipeline(spark, folder).decided)
+
+
+def bid_headroom_list(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bid_headroom_list(pipeline(spark, folder).decided)
+
+
+def pause_changes_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.pause_changes_by_week(pipeline(spark, folder).decided)
+
+
+def payback_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payback_day(pipeline(spark, folder).matched)
+
+
+# --- conformed cohort rows ---------------------------------------------------
+
+
+def weekly_age_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_age_curve(pipeline(spark, folder).cohorts)
+
+
+def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.retention_curve(pipeline(spark, folder).cohorts)
+
+
+def cumulative_arpu_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cumulative_arpu_curve(pipeline(spark, folder).cohorts)
+
+
+def payer_conversion_d7(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payer_conversion_d7(pipeline(spark, folder).cohorts)
+
+
+def engagement_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.engagement_by_age(pipeline(spark, folder).cohorts)
+
+
+def tracker_report(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.tracker_report(pipeline(spark, folder).cohorts)
+
+
+def cohort_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_size_histogram(pipeline(spark, folder).cohorts)
+
+
+def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.retention_matrix(pipeline(spark, folder).cohorts)
+
+
+# --- name and key checks -----------------------------------------------------
+
+
+def network_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.network_check(pipeline(spark, folder).kept_cohorts)
+
+
+def distinct_key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return audit.distinct_key_counts(p.kept_cohorts, p.matched)
+
+
+def distinct_key_values(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return audit.distinct_key_values(p.kept_cohorts, p.cohorts, p.raw.spend)
+
+
+def campaign_key_lists(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return audit.campaign_key_lists(p.cohorts, p.spend)
+
+
+def campaign_match_check(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return audit.campaign_match_check(audit.campaign_key_lists(p.cohorts, p.spend))
+
+
+def campaign_name_near_matches(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return audit.campaign_name_near_matches(p.cohorts, p.spend)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and non-null count of every column of the four exports as given."""
+    loc = ExportLocations.in_folder(folder)
+    tables = {
+        "cohort_ios": spark.read.parquet(loc.cohort_ios),
+        "cohort_android": spark.read.parquet(loc.cohort_android),
+        "ad_spend": spark.read.parquet(loc.ad_spend),
+        "country_map": spark.read.parquet(loc.country_map),
+    }
+    return audit.column_profile(tables)
+
+
+def duplicate_spend_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.duplicate_spend_keys(pipeline(spark, folder).raw.spend)
+
+
+def export_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    loc = ExportLocations.in_folder(folder)
+    return audit.export_freshness(
+        {
+            "cohort_ios": spark.read.parquet(loc.cohort_ios),
+            "cohort_android": spark.read.parquet(loc.cohort_android),
+            "ad_spend": spark.read.parquet(loc.ad_spend),
+        }
+    )
+
+
+def country_map_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.country_map_check(pipeline(spark, folder).raw.countries)
+
+
+# --- validated loading and current tables -----------------------------------
+
+
+def cohort_export_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both cohort exports: valid rows to the cohort table, the rest to quarantine."""
+    table, _ = weekly.load_cohorts(spark, ExportLocations.in_folder(folder))
+    return table
+
+
+def cohort_export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    _, quarantine = weekly.load_cohorts(spark, ExportLocations.in_folder(folder))
+    return quarantine
+
+
+def spend_export_load(spark: SparkSession, folder: str) -> DataFrame:
+    table, _ = weekly.load_spend(spark, ExportLocations.in_folder(folder))
+    return table
+
+
+def spend_export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    _, quarantine = weekly.load_spend(spark, ExportLocations.in_folder(folder))
+    return quarantine
+
+
+def _valid_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.valid_cohort_rows(pipeline(spark, folder).raw.cohorts)
+
+
+def _valid_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.valid_spend_rows(pipeline(spark, folder).raw.spend)
+
+
+def cohort_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the platform exports, batch by batch, into a current cohort table."""
+    return weekly.upsert_cohort_exports(spark, ExportLocations.in_folder(folder))
+
+
+def spend_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the spend export into a current spend table."""
+    return weekly.upsert_spend_export(spark, ExportLocations.in_folder(folder))
+
+
+def campaign_report_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The campaign report over the current cohort and spend tables."""
+    return weekly.latest_pipeline(spark, ExportLocations.in_folder(folder)).campaign_report.select(
+        *ALL_CHANNELS_COLUMNS
+    )
+
+
+def late_cohort_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return current.late_cohort_rows(_valid_cohorts(spark, folder))
+
+
+def restated_cohort_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return current.restated_cohort_rows(_valid_cohorts(spark, folder))
+
+
+def refund_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return current.refund_audit(_valid_cohorts(spark, folder))
+
+
+def cohort_consistency_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return current.cohort_consistency_violations(current.current_cohorts(_valid_cohorts(spark, folder)))
+
+
+def tracker_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    return current.tracker_dimension_history(pipeline(spark, folder).raw.cohorts)
+
+
+def spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return current.spend_anomalies(current.current_spend(_valid_spend(spark, folder)))
+
+
+def spend_share_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return current.spend_share_by_week(current.current_spend(_valid_spend(spark, folder)))
+
+
+# --- jobs ---------------------------------------------------------------------
+
+
+def weekly_video_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole weekly job, publishing its outputs to a fresh folder of the shared work area."""
+    return weekly.weekly_video_report(
+        spark, ExportLocations.in_folder(folder), new_work_dir(spark, "weekly-report")
+    )
+
+
+def report_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the three outputs and account for the rows written."""
+    return weekly.report_publish(
+        spark, ExportLocations.in_folder(folder), new_work_dir(spark, "weekly-report")
+    )
+
+
+def report_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the exports month by month through the incremental refresh."""
+    return weekly.replay_exports(spark, ExportLocations.in_folder(folder))
