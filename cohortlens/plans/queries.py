@@ -455,3 +455,51 @@ def report_publish(spark: SparkSession, folder: str) -> DataFrame:
 def report_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the exports month by month through the incremental refresh."""
     return weekly.replay_exports(spark, ExportLocations.in_folder(folder))
+
+
+# --- streams ------------------------------------------------------------------
+
+
+def cohort_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the cohort exports of ``folder`` into a current cohort table; returns the table."""
+    from cohortlens.streaming import ingest
+
+    work = new_work_dir(spark, "cohort-stream")
+    ingest.start_cohort_upsert(
+        spark, ingest.LandingFiles(folder), f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"
+    ).awaitTermination()
+    return weekly.cohort_table(spark, f"{work}/table").read()
+
+
+def spend_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the spend export of ``folder`` into a current spend table; returns the table."""
+    from cohortlens.streaming import ingest
+
+    work = new_work_dir(spark, "spend-stream")
+    ingest.start_spend_upsert(
+        spark, ingest.LandingFiles(folder), f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"
+    ).awaitTermination()
+    return weekly.spend_table(spark, f"{work}/table").read()
+
+
+def campaign_report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream cohort and spend exports through the report refresh; returns the report table."""
+    from cohortlens.streaming import ingest
+
+    work = new_work_dir(spark, "report-stream")
+    countries = pipeline(spark, folder).raw.countries
+    ingest.start_report_stream(
+        spark, ingest.LandingFiles(folder), countries, f"{work}/state", f"{work}/checkpoint"
+    ).awaitTermination()
+    return ingest.report_table(spark, f"{work}/state")
+
+
+def hourly_export_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per export and hour of export time, maintained by a stream over ``folder``."""
+    from cohortlens.streaming import ingest
+
+    work = new_work_dir(spark, "export-volume")
+    ingest.start_export_volume(
+        spark, ingest.LandingFiles(folder), f"{work}/table", f"{work}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{work}/table")

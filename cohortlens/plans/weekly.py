@@ -34,7 +34,7 @@ from cohortlens.sources.exports import (
     read_spend_export,
     union_platforms,
 )
-from cohortlens.sources.tables import VersionedTable, replace_output
+from cohortlens.sources.tables import CurrentTable, VersionedTable, replace_output
 
 # Published output names of the weekly job.
 CAMPAIGN_OUTPUT = "sort by date"
@@ -64,7 +64,9 @@ def publish_weekly_report(
 
     'sort by date' (campaign report) and 'sorted with pubs' (publisher
     report) are partitioned by install date; 'dates' holds the date range.
-    Each output replaces any earlier one as a whole. The joined rows are
+    Each output replaces any earlier one as a whole; adaptive execution
+    rebalances rows by install date, so small dates share few files and a
+    very large date is split over several tasks. The joined rows are
     aggregated once, at publisher grain; the campaign report is rolled up
     from that small partial instead of re-reading the exports.
     """
@@ -79,14 +81,16 @@ def publish_weekly_report(
             DATES_OUTPUT: _output_path(output_root, DATES_OUTPUT),
         }
         replace_output(
-            campaign.sortWithinPartitions("network", "os", "country", "campaign_uni"),
+            campaign.hint("rebalance", "date").sortWithinPartitions("network", "os", "country", "campaign_uni"),
             paths[CAMPAIGN_OUTPUT],
             format,
             ["date"],
             options,
         )
         replace_output(
-            publisher.sortWithinPartitions("network", "os", "country", "campaign_uni", "adgroup"),
+            publisher.hint("rebalance", "date").sortWithinPartitions(
+                "network", "os", "country", "campaign_uni", "adgroup"
+            ),
             paths[PUBLISHER_OUTPUT],
             format,
             ["date"],
@@ -200,33 +204,36 @@ def load_spend(
     return validate.load_spend_export(spark, raw, dest)
 
 
-def upsert_batch(table: VersionedTable, batch: DataFrame, keys, columns) -> DataFrame:
-    """Merge a batch of valid rows into a current table and write the next version."""
-    merged = merge_latest(table.read(), batch.select(*columns), keys)
-    table.write_next(merged)
-    return table.read()
+def cohort_table(spark: SparkSession, root: str) -> CurrentTable:
+    """The current cohort table stored at ``root``: one row per cohort cell and age."""
+    return CurrentTable(spark, root, COHORT_CELL_KEY, COHORT_CURRENT_COLUMNS)
+
+
+def spend_table(spark: SparkSession, root: str) -> CurrentTable:
+    """The current spend table stored at ``root``: one row per spend key."""
+    return CurrentTable(spark, root, SPEND_KEY, SPEND_CURRENT_COLUMNS)
 
 
 def upsert_cohort_exports(
     spark: SparkSession, locations: ExportLocations, table_root: str | None = None
 ) -> DataFrame:
-    """Merge each platform export, as one batch, into the current cohort table."""
-    table = VersionedTable(spark, table_root or new_work_dir(spark, "current-cohorts"))
-    for path, os in ((locations.cohort_ios, IOS), (locations.cohort_android, ANDROID)):
-        raw = read_cohort_export(spark, path, os, locations.format)
-        batch = validate.valid_cohort_rows(raw)
-        upsert_batch(table, batch, COHORT_CELL_KEY, COHORT_CURRENT_COLUMNS)
-    return table.read().select(*COHORT_CURRENT_COLUMNS)
+    """Merge both platform exports, as one batch, into the current cohort table."""
+    table = cohort_table(spark, table_root or new_work_dir(spark, "current-cohorts"))
+    raw = union_platforms(
+        read_cohort_export(spark, locations.cohort_ios, IOS, locations.format),
+        read_cohort_export(spark, locations.cohort_android, ANDROID, locations.format),
+    )
+    table.merge(validate.valid_cohort_rows(raw))
+    return table.read()
 
 
 def upsert_spend_export(
     spark: SparkSession, locations: ExportLocations, table_root: str | None = None
 ) -> DataFrame:
     """Merge the spend export into the current spend table."""
-    table = VersionedTable(spark, table_root or new_work_dir(spark, "current-spend"))
-    batch = validate.valid_spend_rows(read_spend_export(spark, locations.ad_spend, locations.format))
-    upsert_batch(table, batch, SPEND_KEY, SPEND_CURRENT_COLUMNS)
-    return table.read().select(*SPEND_CURRENT_COLUMNS)
+    table = spend_table(spark, table_root or new_work_dir(spark, "current-spend"))
+    table.merge(validate.valid_spend_rows(read_spend_export(spark, locations.ad_spend, locations.format)))
+    return table.read()
 
 
 def latest_pipeline_from_tables(
@@ -282,6 +289,7 @@ class ReportRefresher:
     newest export time applied. A refresh merges the batch into the current
     tables, recomputes only the install dates the batch touches, and
     overwrites just those date partitions. Re-running a batch changes nothing.
+    A change of the country mapping needs a full rebuild (a fresh root).
     """
 
     def __init__(self, spark: SparkSession, root: str, countries: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG):
@@ -289,8 +297,8 @@ class ReportRefresher:
         self.root = root.rstrip("/")
         self.countries = countries
         self.cfg = cfg
-        self.cohort_table = VersionedTable(spark, f"{self.root}/current_cohorts")
-        self.spend_table = VersionedTable(spark, f"{self.root}/current_spend")
+        self.cohorts = cohort_table(spark, f"{self.root}/current_cohorts")
+        self.spend = spend_table(spark, f"{self.root}/current_spend")
         self.report_path = f"{self.root}/report"
         self.progress = VersionedTable(spark, f"{self.root}/progress")
 
@@ -298,21 +306,24 @@ class ReportRefresher:
         """Apply one batch of raw export rows (cohort rows tagged with ``os``)."""
         cohorts = validate.valid_cohort_rows(cohort_batch).select(*COHORT_CURRENT_COLUMNS)
         spend = validate.valid_spend_rows(spend_batch).select(*SPEND_CURRENT_COLUMNS)
-        touched_df = (
+        touched = (
             cohorts.select("date").unionByName(spend.select("date")).where(F.col("date").isNotNull()).distinct()
-        )
-        current_cohorts = upsert_batch(self.cohort_table, cohorts, COHORT_CELL_KEY, COHORT_CURRENT_COLUMNS)
-        current_spend = upsert_batch(self.spend_table, spend, SPEND_KEY, SPEND_CURRENT_COLUMNS)
-        touched = small_dimension(touched_df, self.cfg.broadcast_max_rows)
+        ).checkpoint()
+        if touched.isEmpty():
+            return
+        self.cohorts.merge(cohorts)
+        self.spend.merge(spend)
+        dates = small_dimension(touched, self.cfg.broadcast_max_rows)
         pipe = latest_pipeline_from_tables(
-            current_cohorts.join(touched, "date", "left_semi"),
-            current_spend.join(touched, "date", "left_semi"),
+            self._current(self.cohorts, COHORT_CURRENT_COLUMNS).join(dates, "date", "left_semi"),
+            self._current(self.spend, SPEND_CURRENT_COLUMNS).join(dates, "date", "left_semi"),
             self.countries,
             self.cfg,
         )
         report = pipe.campaign_report.select(*REFRESH_COLUMNS)
         (
-            report.write.mode("overwrite")
+            report.hint("rebalance", "date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.report_path)
@@ -322,6 +333,16 @@ class ReportRefresher:
         )
         self.progress.write_next(applied.coalesce(1))
 
+    def _current(self, table: CurrentTable, columns) -> DataFrame:
+        if table.exists():
+            return table.read()
+        schema = validate.COHORT_TABLE_SCHEMA if table is self.cohorts else validate.SPEND_TABLE_SCHEMA
+        return self.spark.createDataFrame([], schema).select(*columns)
+
+    def last_exported_at(self) -> DataFrame | None:
+        """Newest export time applied so far, for a restart to resume after."""
+        return self.progress.read()
+
     def report(self) -> DataFrame:
         return self.spark.read.parquet(self.report_path).select(*REFRESH_COLUMNS)
 

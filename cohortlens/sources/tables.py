@@ -7,7 +7,9 @@ restarts safe without a table format:
   then swaps it in, so an interrupted run never leaves a half-written output
   under the published name and a rerun converges to the same result;
 * ``VersionedTable`` appends ``version=N`` folders and reads the highest one
-  that finished, so a merge never overwrites the table it is reading.
+  that finished, so a merge never overwrites the table it is reading;
+* ``CurrentTable`` keeps the latest row per key, partitioned by date, and
+  rewrites only the dates a batch touches.
 """
 
 from __future__ import annotations
@@ -100,3 +102,47 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+
+class CurrentTable:
+    """A current table partitioned by ``date``, merged one batch at a time.
+
+    A merge reads only the date partitions the batch touches, keeps the
+    latest row per key (see ``latest_per_key``), checkpoints the result to
+    cut it loose from the files it read, and overwrites just those
+    partitions. Work is proportional to the touched dates, not to the table,
+    and re-applying a batch leaves the table unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = tuple(keys)
+        self.columns = tuple(columns)
+
+    def exists(self) -> bool:
+        """True once a batch has been merged (a dynamic overwrite leaves no _SUCCESS file)."""
+        return any(name.startswith("date=") for name in list_children(self.spark, self.path))
+
+    def read(self) -> DataFrame:
+        """The current rows; the table must have received a batch."""
+        return self.spark.read.parquet(self.path).select(*self.columns)
+
+    def merge(self, batch: DataFrame) -> None:
+        from pyspark.sql import functions as F
+
+        from cohortlens.operators.current import latest_per_key
+
+        rows = batch.select(*self.columns).where(F.col("date").isNotNull())
+        if self.exists():
+            dates = rows.select("date").distinct()
+            touched = self.spark.read.parquet(self.path).select(*self.columns).join(dates, "date", "left_semi")
+            rows = touched.unionByName(rows)
+        merged = latest_per_key(rows, self.keys).checkpoint()
+        (
+            merged.hint("rebalance", "date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(self.path)
+        )

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.config import DATE_FORMAT
 from cohortlens.functions.columns import parse_date
+from cohortlens.sources.exports import COHORT_EXPORT_SCHEMA, SPEND_EXPORT_SCHEMA
 
 COHORT_TABLE_COLUMNS: tuple[str, ...] = (
     "os",
@@ -76,6 +78,15 @@ SPEND_QUARANTINE_COLUMNS: tuple[str, ...] = (
     "reason",
 )
 
+COHORT_TABLE_SCHEMA = T.StructType(
+    [T.StructField("os", T.StringType()), T.StructField("date", T.DateType())]
+    + [f for f in COHORT_EXPORT_SCHEMA.fields if f.name not in ("date",)]
+)
+
+SPEND_TABLE_SCHEMA = T.StructType(
+    [T.StructField("date", T.DateType())] + [f for f in SPEND_EXPORT_SCHEMA.fields if f.name != "date"]
+)
+
 OUTCOME = "outcome"
 LOADED = "loaded"
 QUARANTINED = "quarantined"
