@@ -236,3 +236,29 @@ def date_range(cohorts: DataFrame) -> DataFrame:
 def order_report(report: DataFrame, keys: Sequence[str] = CAMPAIGN_KEYS) -> DataFrame:
     """A report in its published order: ascending by its keys."""
     return report.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
+def number_in_order(df: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:
+    """Number rows 1, 2, ... in ascending key order without a single-task window.
+
+    The rows are range-partitioned and sorted, then each row's number is the
+    count of rows in earlier partitions plus its place in its own partition.
+    The sorted rows are checkpointed so both passes see the same partitions.
+    """
+    from pyspark.sql import Window
+
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    ranked = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_part = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = ranked.join(F.broadcast(offsets), "_part").withColumn(
+        name, (F.col("_offset") + in_part + F.lit(1)).cast("long")
+    )
+    return numbered.drop("_part", "_id", "_offset")

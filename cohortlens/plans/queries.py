@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, VUNGLE, ReportConfig
-from cohortlens.operators import analytics, audit, current, reports
+from cohortlens.operators import analytics, approx, audit, current, models, reports
 from cohortlens.operators.conform import CONFORMED_COHORT_COLUMNS
 from cohortlens.operators.joins import JOINED_COLUMNS
 from cohortlens.operators.measures import DECISION_COLUMNS, MEASURE_COLUMNS
@@ -154,13 +154,7 @@ def campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_report_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign report in key order, numbered by position."""
-    report = pipeline(spark, folder).campaign_report
-    ordered = reports.order_report(report)
-    position = F.row_number().over(
-        Window.orderBy(*[F.col(k).asc_nulls_first() for k in reports.CAMPAIGN_KEYS])
-    )
-    return ordered.select(
-        position.cast("long").alias("position"),
+    report = pipeline(spark, folder).campaign_report.select(
         "date",
         "network",
         "os",
@@ -171,7 +165,9 @@ def campaign_report_ordered(spark: SparkSession, folder: str) -> DataFrame:
         "d7_net_revenue",
         "d7_arpu",
         "average_cpi",
-    ).orderBy("position")
+    )
+    numbered = reports.number_in_order(report, reports.CAMPAIGN_KEYS, "position")
+    return numbered.select("position", *report.columns).orderBy("position")
 
 
 def campaign_report_for_period(
@@ -503,3 +499,38 @@ def hourly_export_volume(spark: SparkSession, folder: str) -> DataFrame:
         spark, ingest.LandingFiles(folder), f"{work}/table", f"{work}/checkpoint"
     ).awaitTermination()
     return spark.read.parquet(f"{work}/table")
+
+
+# --- approximate answers, samples and models ---------------------------------
+
+
+def approx_distinct_trackers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_trackers(pipeline(spark, folder).cohorts)
+
+
+def cpi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.cpi_quantiles(pipeline(spark, folder).spend)
+
+
+def stratified_cohort_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return approx.stratified_sample(pipeline(spark, folder).cohorts, seed)
+
+
+def approx_heavy_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_campaigns(pipeline(spark, folder).cohorts)
+
+
+def ltv_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return models.ltv_curve_fit(analytics.cumulative_arpu_curve(pipeline(spark, folder).cohorts))
+
+
+def payer_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.payer_propensity(pipeline(spark, folder).cohorts)
+
+
+def d30_revenue_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.d30_revenue(pipeline(spark, folder).cohorts)
+
+
+def campaign_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.campaign_clusters(pipeline(spark, folder).cohorts)
