@@ -156,47 +156,48 @@ def cohort_consistency_violations(current: DataFrame) -> DataFrame:
 TRACKER_ATTRIBUTES: tuple[str, ...] = ("network", "campaign", "adgroup", "creative")
 
 
-def tracker_dimension_history(raw_cohorts: DataFrame) -> DataFrame:
+def tracker_dimension_history(raw_cohorts: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Versions of each tracker's attributes over export time (a type-2 dimension).
 
     A version starts at a tracker's first row and wherever the attributes
     differ from the row before in export order (ties ordered by attributes,
     nulls first). To keep a tracker with very many rows from landing in one
-    task, change points are found in two steps: within (tracker, export day)
-    partitions first, then across days on one summary row per tracker-day.
+    task, change points are found in two steps: within (tracker, export-time
+    bucket of ``bucket_minutes``) partitions first, then across buckets on one
+    summary row per tracker and bucket.
     """
     attrs = list(TRACKER_ATTRIBUTES)
     rows = raw_cohorts.select("os", "tracker", *attrs, "exported_at").withColumn(
-        "_day", F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000))
+        "_bucket", F.floor(F.unix_micros("exported_at") / F.lit(bucket_minutes * 60_000_000))
     )
     order = [F.col("exported_at").asc_nulls_first()] + [F.col(a).asc_nulls_first() for a in attrs]
-    in_day = Window.partitionBy("os", "tracker", "_day").orderBy(*order)
+    in_bucket = Window.partitionBy("os", "tracker", "_bucket").orderBy(*order)
     attr_struct = F.struct(*[F.col(a) for a in attrs])
     marked = rows.withColumns(
         {
-            "_prev": F.lag(attr_struct).over(in_day),
-            "_pos": F.row_number().over(in_day),
+            "_prev": F.lag(attr_struct).over(in_bucket),
+            "_pos": F.row_number().over(in_bucket),
         }
     )
-    changed_in_day = (F.col("_pos") > 1) & ~F.col("_prev").eqNullSafe(attr_struct)
+    changed_in_bucket = (F.col("_pos") > 1) & ~F.col("_prev").eqNullSafe(attr_struct)
 
-    # First and last attributes of every tracker-day, in export order.
+    # First and last attributes of every tracker and bucket, in export order.
     order_key = F.struct(F.col("exported_at"), *[F.col(a) for a in attrs])
-    days = marked.groupBy("os", "tracker", "_day").agg(
+    buckets = marked.groupBy("os", "tracker", "_bucket").agg(
         F.min_by(attr_struct, order_key).alias("_first"),
         F.max_by(attr_struct, order_key).alias("_last"),
     )
-    across = Window.partitionBy("os", "tracker").orderBy(F.col("_day").asc_nulls_first())
-    day_starts = days.select(
+    across = Window.partitionBy("os", "tracker").orderBy(F.col("_bucket").asc_nulls_first())
+    bucket_starts = buckets.select(
         "os",
         "tracker",
-        "_day",
+        "_bucket",
         (F.lag("_last").over(across).isNull() | ~F.lag("_last").over(across).eqNullSafe(F.col("_first"))).alias(
-            "_day_starts_version"
+            "_bucket_starts_version"
         ),
     )
-    starts = marked.join(day_starts, ["os", "tracker", "_day"]).where(
-        changed_in_day | ((F.col("_pos") == 1) & F.col("_day_starts_version"))
+    starts = marked.join(bucket_starts, ["os", "tracker", "_bucket"]).where(
+        changed_in_bucket | ((F.col("_pos") == 1) & F.col("_bucket_starts_version"))
     )
     versions = Window.partitionBy("os", "tracker").orderBy(*order)
     out = starts.select(

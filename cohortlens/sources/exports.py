@@ -94,6 +94,7 @@ DEFAULT_NA_VALUES: tuple[str, ...] = (
     "null",
 )
 
+
 def snake_case(header: str) -> str:
     """'Days after Install' -> 'days_after_install'; 'Country ' -> 'country'."""
     return re.sub(r"[^0-9a-zA-Z]+", "_", header.strip()).strip("_").lower()
@@ -125,11 +126,16 @@ class ExportLocations:
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name and cast them; absent ones become null."""
     present = {c.lower(): c for c in df.columns}
-    cols: list[Column] = []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cols: list[Column | str] = []
     for field in schema.fields:
         src = present.get(field.name)
-        value = F.col(f"`{src}`") if src is not None else F.lit(None)
-        cols.append(value.cast(field.dataType).alias(field.name))
+        if src is None:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif src == field.name and types[src] == field.dataType:
+            cols.append(src)
+        else:
+            cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 
