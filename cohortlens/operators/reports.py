@@ -9,7 +9,13 @@ dropped, which removes spend that matched no cohort row.
 Aggregation is split into a partial step that keeps sums and counts for the
 means, and a finishing step. A finer report (by publisher) can therefore be
 rolled up into a coarser one (by campaign) without a second pass over the
-joined rows: the weekly job shuffles the joined rows once.
+rows.
+
+Every report measure comes from one side of a matched row, so the reports
+never need the matched rows themselves (``matched_partial``): each side is
+aggregated by its keys first, with map-side partial aggregation, and the two
+per-key partials are joined. A campaign cell holding a third of all cohort
+rows then costs one row per map task instead of one task holding the cell.
 """
 
 from __future__ import annotations
@@ -117,6 +123,73 @@ def partial_report(
     return rows.groupBy(*keys).agg(*aggs)
 
 
+# Report measures taken from the spend side of a matched row; all others come
+# from the cohort side.
+SPEND_MEASURES: frozenset[str] = frozenset(
+    {"cost", "impressions", "clicks", "installs", "ecpi", "ctr", "cvr"}
+)
+
+
+def _side_partial(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[tuple[str, str]], rows_name: str
+) -> DataFrame:
+    """``partial_report`` plus the number of rows per key in ``rows_name``."""
+    aggs: list[Column] = [F.count(F.lit(1)).alias(rows_name)]
+    for name, how in measures:
+        if how == "max":
+            aggs.append(F.max(name).alias(name))
+        elif how == "sum":
+            aggs.append(F.sum(name).alias(name))
+        else:
+            aggs.append(F.sum(name).alias(f"_sum_{name}"))
+            aggs.append(F.count(name).alias(f"_n_{name}"))
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def matched_partial(
+    cohorts: DataFrame,
+    spend: DataFrame,
+    keys: Sequence[str] = CAMPAIGN_KEYS,
+    measures: Sequence[tuple[str, str]] = REPORT_MEASURES,
+) -> DataFrame:
+    """The partial report of the matched rows, computed without matching rows.
+
+    ``cohorts`` are measured cohort rows (``add_measures`` of the conformed
+    cohorts) and ``spend`` conformed spend rows; ``keys`` must contain the
+    campaign keys. Equal to ``partial_report(report_rows(matched, keys),
+    keys)`` over the full outer match: a cohort cell of k rows meeting m
+    spend rows gives k * m matched rows, so cohort sums and counts are
+    scaled by m (by 1 without spend) and spend sums and counts by k, while
+    maxima are unchanged. Spend that meets no cohort row never reaches a
+    report, and spend rows with a null key never match, so both are left out
+    before aggregating.
+    """
+    cohort_measures = [(n, h) for n, h in measures if n not in SPEND_MEASURES]
+    spend_measures = [(n, h) for n, h in measures if n in SPEND_MEASURES]
+    cohort_part = _side_partial(report_rows(cohorts, keys, cohort_measures), keys, cohort_measures, "_k")
+    spend_rows = spend.select(
+        *[F.col("country_code" if k == "country" else k).alias(k) for k in CAMPAIGN_KEYS],
+        *[F.col(n) for n, _ in spend_measures],
+    )
+    spend_part = _side_partial(
+        report_rows(spend_rows, CAMPAIGN_KEYS, spend_measures), CAMPAIGN_KEYS, spend_measures, "_m"
+    )
+    joined = cohort_part.join(spend_part, list(CAMPAIGN_KEYS), "left")
+    k = F.col("_k")
+    m = F.coalesce(F.col("_m"), F.lit(1).cast("long"))
+    cols: list[Column] = [F.col(c) for c in keys]
+    for name, how in measures:
+        times = k if name in SPEND_MEASURES else m
+        if how == "max":
+            cols.append(F.col(name))
+        elif how == "sum":
+            cols.append((F.col(name) * times).alias(name))
+        else:
+            cols.append((F.col(f"_sum_{name}") * times).alias(f"_sum_{name}"))
+            cols.append((F.col(f"_n_{name}") * times).alias(f"_n_{name}"))
+    return joined.select(*cols)
+
+
 def rollup_partial(
     partial: DataFrame, keys: Sequence[str], measures: Sequence[tuple[str, str]] = REPORT_MEASURES
 ) -> DataFrame:
@@ -168,33 +241,52 @@ def publisher_report_from_partial(partial: DataFrame) -> DataFrame:
     )
 
 
-def campaign_report(measured: DataFrame) -> DataFrame:
-    """One row per (date, network, os, country, campaign_uni) with the 27 measures and two CPIs."""
-    rows = report_rows(measured, CAMPAIGN_KEYS)
-    return campaign_report_from_partial(partial_report(rows, CAMPAIGN_KEYS))
+def campaign_report(cohorts: DataFrame, spend: DataFrame) -> DataFrame:
+    """One row per (date, network, os, country, campaign_uni) with the 27 measures and two CPIs.
 
+    ``cohorts`` are measured cohort rows, ``spend`` conformed spend rows.
+    """
+    return campaign_report_from_partial(matched_partial(cohorts, spend, CAMPAIGN_KEYS))
 
-def publisher_report(measured: DataFrame) -> DataFrame:
+
+def publisher_report(cohorts: DataFrame, spend: DataFrame) -> DataFrame:
     """The campaign report's measures split by adgroup (publisher).
 
     Adgroup is not a join key, so each publisher carries its campaign cell's
     whole cost and its CPI is overstated; that is how the report reads.
     """
+    return publisher_report_from_partial(matched_partial(cohorts, spend, PUBLISHER_KEYS))
+
+
+def campaign_report_of_matched(measured: DataFrame) -> DataFrame:
+    """The campaign report aggregated straight from measured matched rows.
+
+    Gives the same rows as ``campaign_report`` but shuffles every matched
+    row; kept for callers that already hold the matched rows.
+    """
+    rows = report_rows(measured, CAMPAIGN_KEYS)
+    return campaign_report_from_partial(partial_report(rows, CAMPAIGN_KEYS))
+
+
+def publisher_report_of_matched(measured: DataFrame) -> DataFrame:
+    """The publisher report aggregated straight from measured matched rows."""
     rows = report_rows(measured, PUBLISHER_KEYS)
     return publisher_report_from_partial(partial_report(rows, PUBLISHER_KEYS))
 
 
-def creative_report(measured: DataFrame) -> DataFrame:
+CREATIVE_MEASURES: tuple[tuple[str, str], ...] = (
+    ("cost", "max"),
+    ("cohort_day_0", "sum"),
+    ("cohort_day_7", "sum"),
+    ("d7_net_revenue", "sum"),
+    ("d7_arpu", "mean"),
+)
+
+
+def creative_report(cohorts: DataFrame, spend: DataFrame) -> DataFrame:
     """The publisher report cut by creative instead of adgroup."""
-    measures = (
-        ("cost", "max"),
-        ("cohort_day_0", "sum"),
-        ("cohort_day_7", "sum"),
-        ("d7_net_revenue", "sum"),
-        ("d7_arpu", "mean"),
-    )
-    rows = report_rows(measured, CREATIVE_KEYS, measures)
-    report = finish_report(partial_report(rows, CREATIVE_KEYS, measures), CREATIVE_KEYS, measures)
+    partial = matched_partial(cohorts, spend, CREATIVE_KEYS, CREATIVE_MEASURES)
+    report = finish_report(partial, CREATIVE_KEYS, CREATIVE_MEASURES)
     return report.withColumn("average_cpi", ratio("cost", "cohort_day_0"))
 
 

@@ -3,7 +3,8 @@
 ``ReportPipeline`` names each stage of the report (conformed cohorts,
 conformed spend, matched rows, measures, decisions, reports) as a lazy
 DataFrame, so every query and job picks the stage it needs and Catalyst
-prunes the rest.
+prunes the rest. The reports aggregate each side before matching, so they
+never build the matched rows.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from cohortlens.operators.reports import (
     PUBLISHER_KEYS,
     campaign_report,
     campaign_report_from_partial,
+    creative_report,
     date_range,
-    partial_report,
+    matched_partial,
     publisher_report,
     publisher_report_from_partial,
-    report_rows,
     rollup_partial,
 )
 from cohortlens.sources.exports import ExportLocations, RawExports, read_exports
@@ -77,13 +78,22 @@ class ReportPipeline:
     def decided(self) -> DataFrame:
         return add_decisions(self.measured, self.cfg)
 
+    @cached_property
+    def measured_cohorts(self) -> DataFrame:
+        """Conformed cohort rows with their milestone measures, before matching."""
+        return add_measures(self.cohorts, self.cfg)
+
     @cached_property
     def campaign_report(self) -> DataFrame:
-        return campaign_report(self.measured)
+        return campaign_report(self.measured_cohorts, self.spend)
 
     @cached_property
     def publisher_report(self) -> DataFrame:
-        return publisher_report(self.measured)
+        return publisher_report(self.measured_cohorts, self.spend)
+
+    @cached_property
+    def creative_report(self) -> DataFrame:
+        return creative_report(self.measured_cohorts, self.spend)
 
     @cached_property
     def date_range(self) -> DataFrame:
@@ -91,7 +101,7 @@ class ReportPipeline:
 
     def publisher_partial(self) -> DataFrame:
         """Partial aggregates at publisher grain; both reports finish from them."""
-        return partial_report(report_rows(self.measured, PUBLISHER_KEYS), PUBLISHER_KEYS)
+        return matched_partial(self.measured_cohorts, self.spend, PUBLISHER_KEYS)
 
     def reports_from_partial(self, partial: DataFrame) -> tuple[DataFrame, DataFrame]:
         """(campaign report, publisher report) from one publisher-grain partial.

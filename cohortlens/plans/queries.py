@@ -181,7 +181,7 @@ def campaign_report_for_period(
 
 def creative_report(spark: SparkSession, folder: str) -> DataFrame:
     """The publisher report cut by creative instead of adgroup."""
-    return reports.creative_report(pipeline(spark, folder).measured)
+    return pipeline(spark, folder).creative_report
 
 
 def install_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
