@@ -110,8 +110,9 @@ class CurrentTable:
     A merge reads only the date partitions the batch touches, keeps the
     latest row per key (see ``latest_per_key``), checkpoints the result to
     cut it loose from the files it read, and overwrites just those
-    partitions. Work is proportional to the touched dates, not to the table,
-    and re-applying a batch leaves the table unchanged.
+    partitions; the first batch is written straight away. Work is
+    proportional to the touched dates, not to the table, and re-applying a
+    batch leaves the table unchanged.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]):
@@ -137,8 +138,10 @@ class CurrentTable:
         if self.exists():
             dates = rows.select("date").distinct()
             touched = self.spark.read.parquet(self.path).select(*self.columns).join(dates, "date", "left_semi")
-            rows = touched.unionByName(rows)
-        merged = latest_per_key(rows, self.keys).checkpoint()
+            # The write below replaces files this plan reads, so materialise first.
+            merged = latest_per_key(touched.unionByName(rows), self.keys).checkpoint()
+        else:
+            merged = latest_per_key(rows, self.keys)
         (
             merged.hint("rebalance", "date")
             .write.mode("overwrite")
