@@ -235,6 +235,27 @@ def unmatched_spend(matched: DataFrame) -> DataFrame:
     )
 
 
+def spend_without_installs(spend: DataFrame) -> DataFrame:
+    """Spend that bought no installs, and its share of cost, per network and OS.
+
+    A spend row counts when its cost is positive and its installs are zero
+    or missing: it has no cost per install of its own, yet its cost lands in
+    the report's CPI. ``spend`` is the conformed spend, so unknown sources
+    appear under a null network.
+    """
+    cost = F.col("cost")
+    bought_nothing = (cost > 0) & (F.coalesce(F.col("installs"), F.lit(0)) == 0)
+    agg = spend.groupBy("network", "os").agg(
+        F.count(F.lit(1)).alias("spend_rows"),
+        count_if(bought_nothing).alias("rows_without_installs"),
+        F.coalesce(F.sum(F.when(bought_nothing, cost)), F.lit(0.0)).alias("cost_without_installs"),
+        F.sum(cost).alias("cost"),
+    )
+    return agg.withColumn(
+        "share_of_cost", F.when(F.col("cost") > 0, F.col("cost_without_installs") / F.col("cost"))
+    )
+
+
 def bucket_summary(decided: DataFrame) -> DataFrame:
     """Joined rows per network and decision bucket."""
     return decided.groupBy("network", "bucket").agg(

@@ -236,6 +236,11 @@ def unmatched_spend(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.unmatched_spend(pipeline(spark, folder).matched)
 
 
+def spend_without_installs(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend rows with cost but no installs, and their share of cost, per network and OS."""
+    return analytics.spend_without_installs(pipeline(spark, folder).spend)
+
+
 def bucket_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.bucket_summary(pipeline(spark, folder).decided)
 

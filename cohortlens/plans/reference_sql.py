@@ -395,6 +395,17 @@ SELECT source,
        count(*)::BIGINT AS rows, sum(cost) AS cost, sum(installs)::BIGINT AS installs
 FROM joined WHERE NOT has_cohort GROUP BY 1, 2"""
 
+# Spend rows with positive cost and zero or missing installs, per network and OS.
+SPEND_WITHOUT_INSTALLS_SQL = "WITH " + CONFORMED_SPEND_CTE + """
+SELECT network, os, count(*)::BIGINT AS spend_rows,
+       count(*) FILTER (WHERE cost > 0 AND coalesce(installs, 0) = 0)::BIGINT AS rows_without_installs,
+       coalesce(sum(cost) FILTER (WHERE cost > 0 AND coalesce(installs, 0) = 0), 0e0) AS cost_without_installs,
+       sum(cost) AS cost,
+       CASE WHEN sum(cost) > 0 THEN
+            coalesce(sum(cost) FILTER (WHERE cost > 0 AND coalesce(installs, 0) = 0), 0e0) / sum(cost)
+       END AS share_of_cost
+FROM conformed_spend GROUP BY network, os"""
+
 BUCKET_SUMMARY_SQL = "WITH " + DECIDED_CTE + """
 SELECT network, bucket, count(*)::BIGINT AS rows,
        count(*) FILTER (WHERE status = 'Pause')::BIGINT AS paused_rows,

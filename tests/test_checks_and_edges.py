@@ -176,3 +176,29 @@ def test_repeated_spend_multiplies_cohort_rows(spark):
     )
     rows = match_cohorts_to_spend(cohorts, spend).collect()
     assert sorted((r.has_cohort, r.cost) for r in rows) == [(False, 9.0), (True, 5.0), (True, 7.0)]
+
+
+def test_spend_without_installs_counts_costly_rows_with_no_installs(spark):
+    from cohortlens.operators.analytics import spend_without_installs
+
+    schema = "network string, os string, cost double, installs long"
+    # Made-up spend rows: zero and missing installs, a free row, a refund and a missing cost.
+    rows = [
+        ("Paid:Video:Vungle", "iOS", 10.0, 0),
+        ("Paid:Video:Vungle", "iOS", 5.0, None),
+        ("Paid:Video:Vungle", "iOS", 0.0, 0),
+        ("Paid:Video:Vungle", "iOS", 25.0, 4),
+        ("Paid:Video:Vungle", "iOS", -3.0, 0),
+        ("Paid:Video:Vungle", "iOS", None, 0),
+        (None, "android", 0.0, 0),
+    ]
+    got = {(r.network, r.os): r for r in spend_without_installs(spark.createDataFrame(rows, schema)).collect()}
+    vungle = got[("Paid:Video:Vungle", "iOS")]
+    assert vungle.spend_rows == 6
+    assert vungle.rows_without_installs == 2
+    assert vungle.cost_without_installs == 15.0
+    assert vungle.cost == 37.0
+    assert math.isclose(vungle.share_of_cost, 15.0 / 37.0)
+    unknown = got[(None, "android")]
+    assert unknown.rows_without_installs == 0 and unknown.cost_without_installs == 0.0
+    assert unknown.share_of_cost is None

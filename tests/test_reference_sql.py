@@ -39,6 +39,7 @@ CASES = {
     "infinite_arpu_rows": ref.INFINITE_ARPU_ROWS_SQL,
     "unmatched_cohort_cells": ref.UNMATCHED_COHORT_CELLS_SQL,
     "unmatched_spend": ref.UNMATCHED_SPEND_SQL,
+    "spend_without_installs": ref.SPEND_WITHOUT_INSTALLS_SQL,
     "bucket_summary": ref.BUCKET_SUMMARY_SQL,
     "publisher_pause_list": ref.PUBLISHER_PAUSE_LIST_SQL,
     "bid_headroom_list": ref.BID_HEADROOM_LIST_SQL,
