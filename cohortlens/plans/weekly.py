@@ -34,7 +34,7 @@ from cohortlens.sources.exports import (
     read_spend_export,
     union_platforms,
 )
-from cohortlens.sources.tables import CurrentTable, VersionedTable, replace_output
+from cohortlens.sources.tables import CurrentTable, VersionedTable, list_children, path_exists, replace_output
 
 # Published output names of the weekly job.
 CAMPAIGN_OUTPUT = "sort by date"
@@ -347,6 +347,33 @@ class ReportRefresher:
         return self.spark.read.parquet(self.report_path).select(*REFRESH_COLUMNS)
 
 
+EXPORT_MONTH = "_export_month"
+
+
+def _stage_by_export_month(df: DataFrame, path: str) -> list[str]:
+    """Write ``df`` once, partitioned by calendar month of ``exported_at``; return its months.
+
+    Rows without an export time form no month and are never replayed.
+    """
+    df.withColumn(EXPORT_MONTH, F.date_format("exported_at", "yyyy-MM")).write.partitionBy(EXPORT_MONTH).parquet(
+        path
+    )
+    prefix = f"{EXPORT_MONTH}="
+    return [
+        name[len(prefix):]
+        for name in list_children(df.sparkSession, path)
+        if name.startswith(prefix) and name != f"{prefix}__HIVE_DEFAULT_PARTITION__"
+    ]
+
+
+def _month_batch(spark: SparkSession, path: str, month: str, like: DataFrame) -> DataFrame:
+    """The staged rows of one export month, or no rows when the month has none."""
+    folder = f"{path}/{EXPORT_MONTH}={month}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(folder)
+
+
 def replay_exports(
     spark: SparkSession,
     locations: ExportLocations,
@@ -356,23 +383,21 @@ def replay_exports(
     """Feed the exports to a ``ReportRefresher`` month by month of export time.
 
     This is how a backfill runs: each calendar month of ``exported_at`` is
-    one batch, in arrival order. Returns the refreshed report.
+    one batch, in arrival order. The exports are first written once,
+    partitioned by export month, so each batch reads only its own month
+    instead of scanning the whole exports again. Returns the refreshed
+    report.
     """
     raw = ReportPipeline.from_locations(spark, locations, cfg).raw
-    refresher = ReportRefresher(
-        spark, root or new_work_dir(spark, "report-refresh"), raw.countries, cfg
-    )
-    month = F.date_format("exported_at", "yyyy-MM")
+    root = root or new_work_dir(spark, "report-refresh")
+    refresher = ReportRefresher(spark, root, raw.countries, cfg)
+    cohort_path, spend_path = f"{root}/batches/cohorts", f"{root}/batches/spend"
     months = sorted(
-        r[0]
-        for r in raw.cohorts.select(month.alias("m"))
-        .unionByName(raw.spend.select(month.alias("m")))
-        .distinct()
-        .collect()
+        set(_stage_by_export_month(raw.cohorts, cohort_path)) | set(_stage_by_export_month(raw.spend, spend_path))
     )
     for m in months:
         refresher.refresh(
-            raw.cohorts.where(F.coalesce(month == m, F.lit(False))),
-            raw.spend.where(F.coalesce(month == m, F.lit(False))),
+            _month_batch(spark, cohort_path, m, raw.cohorts),
+            _month_batch(spark, spend_path, m, raw.spend),
         )
     return refresher.report()

@@ -95,3 +95,9 @@ def test_hourly_export_volume_matches_brute_force(spark, odd_dir):
         if day is not None and age is not None and ts - (day + dt.timedelta(days=age)) > dt.timedelta(hours=48):
             late[(export, hour)] += 1
     assert {k: (v, late[k]) for k, v in want.items()} == got
+
+
+def test_replay_on_odd_tables_equals_latest_report(spark, odd_dir, scratch):
+    expected = _bag(q.campaign_report_latest(spark, odd_dir))
+    refreshed = weekly.replay_exports(spark, ExportLocations.in_folder(odd_dir), f"{scratch}/odd-replay")
+    assert _bag(refreshed) == expected
