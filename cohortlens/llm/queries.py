@@ -2,13 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.llm import mixing
+from cohortlens.llm import byte_bpe, mixing
 from cohortlens.llm.common import table
 
+#: The vocabulary used by the token jobs, a file of the tokenizer folder.
+RANK_FILE = "byte_bpe_50k.tiktoken"
+
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document gives to a mix of the sources by weights 1, 2, 3, repeating."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select("row.doc_id", "size", "source_size", "target", "taken", "row.source", "copies")
+
+
+def tokenized(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Per document of (doc_id, text): its number of ids and digests of its ids and of the decoded bytes."""
+    encoded = byte_bpe.encode(docs.select("doc_id", "text"), ranks_path).drop("text")
+    return byte_bpe.decode(encoded, ranks_path).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by the 50k byte-level vocabulary in $TOKENIZER_DIR and decoded again."""
+    return tokenized(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))

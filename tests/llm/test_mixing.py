@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -33,14 +34,14 @@ def test_sources_come_near_their_targets(spark):
         if source == "tiny" and i % 40:
             source = "a"
         rows.append((i, " ".join(["w"] * rng.randrange(0, 30)), source, "clash", "clash"))
-    rows += [(7000, None, "a", None, None), (None, "x\ty z  q", None, None, None), (7001, "", "void", None, None)] * 2
+    rows += [(7000, None, "a", None, None), (None, "x\ty\u00a0z  q", None, None, None), (7001, "", "void", None, None)] * 2
     docs = spark.createDataFrame(rows, SCHEMA)
     out = mixing.mix_sources(docs).select("row.*", F.col("size").alias("words"), "source_size", "target", "taken", "copies")
     got = out.select("doc_id", F.col("words"), "row", "target", "taken", "copies", "source", "source_size").collect()
     assert len(got) == len(rows)
     sizes: dict = {}
     for r in rows:
-        sizes[r[2]] = sizes.get(r[2], 0) + len((r[1] or "").split())
+        sizes[r[2]] = sizes.get(r[2], 0) + len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or ""))
     want = expected_targets(sizes)
     taken: dict = {}
     for r in got:
