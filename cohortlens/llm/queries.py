@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, mixing
+from cohortlens.llm import byte_bpe, language_id, mixing, toxicity, url_filter, vector_search
 from cohortlens.llm.common import table
 
 #: The vocabulary used by the token jobs, a file of the tokenizer folder.
@@ -34,3 +34,36 @@ def tokenized(docs: DataFrame, ranks_path: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by the 50k byte-level vocabulary in $TOKENIZER_DIR and decoded again."""
     return tokenized(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, by inner product, of every embedding whose id is divisible by 50."""
+    embeddings = table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", vector_search.quantized(F.col("embedding"), 256).alias("vector"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each crawled page, by its URL alone."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge(pages).select("row.page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them, by their id's checksum, is never learned from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("row.doc_id", "row.held_out", F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """The severity model learned from the labelled documents of a folder."""
+    return toxicity.train(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of every document and whether it counts as toxic."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity_model(spark, folder)).select("row.doc_id", "severity", "grade", "toxic")
