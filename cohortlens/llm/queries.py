@@ -7,13 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, language_id, mixing, toxicity, url_filter, vector_search
+from cohortlens.llm import byte_bpe, language_id, mixing, partenum, toxicity, url_filter, vector_search
 from cohortlens.llm.common import table
 
 #: The vocabulary used by the token jobs, a file of the tokenizer folder.
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document: 5-word runs, Jaccard similarity of 0.8 or more."""
+    return partenum.near_duplicates(table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document gives to a mix of the sources by weights 1, 2, 3, repeating."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")
