@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.common import stored
@@ -114,6 +114,11 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values, pa.int64())
 
 
+def row_hash() -> Column:
+    """A name of a row by its doc_id and text."""
+    return F.xxhash64("doc_id", "text").alias("row_hash")
+
+
 def _described(docs: DataFrame, n: int) -> DataFrame:
     """Per row its doc_id, the size and name of its set, and its sketch."""
 
@@ -121,11 +126,11 @@ def _described(docs: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             sets = [(len(s), name_of(s), sketch(s)) for s in shingle_sets(batch["text"], n)]
             sizes, names, sketches = zip(*sets) if sets else ((), (), ())
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "sketch"])
+            columns = [batch["doc_id"], batch["row_hash"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_hash", "n_shingles", "node", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long, sketch binary")
+    return docs.select("doc_id", "text", row_hash()).mapInArrow(describe, f"doc_id {kind}, row_hash long, n_shingles long, node long, sketch binary")
 
 
 def _signed(docs: DataFrame, n: int, similarity: float) -> DataFrame:
@@ -270,7 +275,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
 
     Two documents link when their sets of distinct n-word runs have at least the given
     Jaccard similarity. Returns one row per input row: doc_id, n_shingles (size of the
-    set) and component_id (the smallest doc_id reachable by links, itself included).
+    set), component_id (the smallest doc_id reachable by links, itself included),
+    group (a name of what is linked, null for an empty set) and row_hash.
 
     A text without words, or a null one, has an empty set and links with nothing. Equal
     sets always link, so repeated rows do. A null doc_id gets the smallest other
@@ -286,11 +292,30 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
     links = components(_linked(together, lambda t: sets_similar(t, similarity)))
 
     grouped = (
-        described.select("doc_id", "n_shingles", "node")
+        described.drop("sketch")
         .join(links, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
+        .select("doc_id", "n_shingles", "row_hash", F.coalesce("root", "node").alias("root"))
     )
     first = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
+    known = F.col("n_shingles") > 0
     return grouped.join(first, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.when(known, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(known, F.col("root")).alias("group"),
+        "row_hash",
     )
+
+
+def without_copies(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The documents but for near copies: of each group, the row of the smallest doc_id stays.
+
+    Ties go to one text, and of repeated rows one stays. Texts without words all stay.
+    """
+    groups = stored(near_duplicates(docs, n, similarity).where("group is not null"), "near-duplicates")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
+    best = groups.groupBy("group").agg(F.min(order)["row_hash"].alias("best"), F.count("*").alias("members")).where("members > 1")
+    marks = groups.join(best, "group").groupBy("row_hash").agg(F.first(F.col("row_hash") == F.col("best")).alias("stays"), F.count("*").alias("rows"))
+    rows = docs.select(F.struct("*").alias("row"), row_hash()).join(marks.where("not stays or rows > 1"), "row_hash", "left")
+    single, repeated = rows.where("stays is null"), rows.where("stays").dropDuplicates(["row_hash"])
+    return single.select("row.*").unionByName(repeated.select("row.*"))

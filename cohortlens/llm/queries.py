@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, language_id, mixing, partenum, toxicity, url_filter, vector_search
+from cohortlens.llm import byte_bpe, language_id, mixing, partenum, phrase_automata, spot_signatures, suffix_array, toxicity, url_filter, vector_search
 from cohortlens.llm.common import table
 
 #: The vocabulary used by the token jobs, a file of the tokenizer folder.
@@ -16,7 +16,24 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document: 5-word runs, Jaccard similarity of 0.8 or more."""
-    return partenum.near_duplicates(table(spark, folder, "documents"))
+    return partenum.near_duplicates(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that start anywhere else too."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return suffix_array.remove_repeats(docs, 200).select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def recurring_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 35 words that start anywhere else too."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return phrase_automata.remove_recurring(docs, 35).select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a mix of its first half with the next one, and how alike they are."""
+    return spot_signatures.against_next(table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,7 +47,7 @@ def test_links_match_all_pairs(spark):
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = [(7, "a b c d e f", None, None)] * 3 + [(None, "a b c d e f", None, None), (None, None, None, None)]
     got = partenum.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert sorted(map(tuple, got), key=str) == sorted([(7, 2, 7)] * 3 + [(None, 2, 7), (None, 0, None)], key=str)
+    assert sorted((tuple(r)[:3] for r in got), key=str) == sorted([(7, 2, 7)] * 3 + [(None, 2, 7), (None, 0, None)], key=str)
     assert partenum.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
