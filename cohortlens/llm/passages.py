@@ -23,7 +23,8 @@ from cohortlens.llm.tokens import mixed, run_hashes, slices, utf8, word_hashes,
 #: Bits of a position; no string is longer.
 _PLACE = np.uint64(31)
 #: Bytes of phrases that are searched together, on average.
-SHARD = 8 << 20
+SHARD = 2 << 20
+_ANCHOR = "code long, node long, first long, last long"
 
 
 class Units(NamedTuple):
@@ -72,45 +73,57 @@ def _text_name(text: Column) -> Column:
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """Of (code, node, first, last) those whose code occurs in another row; equal rows count once."""
+    """Of (code, node, first, last, known) those whose code occurs in another row; equal rows count once.
+
+    Rows of a code meet in one task, but for those whose code is known to occur again
+    already: of them one for each batch is enough there, and the others go anywhere.
+    """
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((4, 0), dtype=np.int64)
+        held = np.zeros((5, 0), dtype=np.int64)
         before = None  # code of the row before the held ones
         for batch in batches:
             rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
             fresh = np.ones(rows.shape[1], dtype=bool)
-            fresh[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+            fresh[1:] = (rows[:4, 1:] != rows[:4, :-1]).any(axis=0)
             rows = rows[:, fresh]
             code = rows[0]
-            again = np.zeros(len(code), dtype=bool)
-            again[1:] = code[1:] == code[:-1]
-            again[:-1] |= again[1:]
+            same = code[1:] == code[:-1]
+            again = rows[4] > 0
+            again[1:] |= same
+            again[:-1] |= same
             if len(code) and before == code[0]:
                 again[0] = True
-            out, held = rows[:, :-1][:, again[:-1]], rows[:, -1:]
+            out, held = rows[:4, :-1][:, again[:-1]], rows[:, -1:]
             before = code[-2] if len(code) > 1 else before
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=["code", "node", "first", "last"])
-        if held.shape[1] and before == held[0, 0]:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=["code", "node", "first", "last"])
+        if held.shape[1] and (held[4, 0] or before == held[0, 0]):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in held[:4]], names=["code", "node", "first", "last"])
 
-    columns = ["code", "node", "first", "last"]
-    return rows.repartition("code").sortWithinPartitions(*columns).mapInArrow(stream, "code long, node long, first long, last long")
+    place = F.when(F.col("known") == 2, F.xxhash64("code", "node", "first")).otherwise(F.col("code"))
+    return rows.repartition(place).sortWithinPartitions("code", "node", "first", "last", F.desc("known")).mapInArrow(stream, _ANCHOR)
 
 
 def _windows(docs: DataFrame, units_of: Callable[[pa.Array], Units], window: int, gram: int) -> DataFrame:
-    """Anchors of every text as (code, node, first, last)."""
+    """Anchors of every text as (code, node, first, last, known).
+
+    `known` is 0 for a code that occurs once in a batch, else 1 for its first row and 2 for others.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch["node"].to_numpy()
             for start, end in slices(batch["text"], 1 << 20):
                 code, text, first, last = anchors(units_of(batch["text"].slice(start, end - start)), window, gram)
-                columns = [code.view(np.int64), names[start:end][text], first, last]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["code", "node", "first", "last"])
+                rows = np.stack([code.view(np.int64), names[start:end][text], first, last])
+                rows = np.unique(rows, axis=1) if len(np.unique(names[start:end])) < end - start else rows  # copies add nothing
+                _, at, which, counts = np.unique(rows[0], return_index=True, return_inverse=True, return_counts=True)
+                known = np.where(counts[which] > 1, 2, 0)
+                known[at[counts > 1]] = 1
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*rows, known]], names=["code", "node", "first", "last", "known"])
 
     rows = docs.where("text is not null").select(_text_name(F.col("text")).alias("node"), "text")
-    return rows.mapInArrow(find, "code long, node long, first long, last long")
+    return rows.mapInArrow(find, f"{_ANCHOR}, known long")
 
 
 def _phrases(docs: DataFrame, wanted: DataFrame, units_of: Callable[[pa.Array], Units], window: int) -> DataFrame:

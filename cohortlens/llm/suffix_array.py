@@ -24,7 +24,7 @@ from cohortlens.llm.tokens import run_hashes, slices, utf8
 #: Bytes of the runs that anchor a window.
 GRAM = 40
 #: Positions that a queue keeps in memory.
-IN_MEMORY = 1 << 14
+IN_MEMORY = 1 << 18
 
 
 class Queues:
