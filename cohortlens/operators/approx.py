@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import is_finite
 
 
-def approx_distinct_trackers(cohorts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_trackers(cohorts: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Rows (exact) and estimated distinct (os, tracker) pairs and countries per date and network.
 
-    HyperLogLog++ with a relative standard deviation of ``rsd``; at 0.01 a
-    5% error is five standard deviations away. Small counts are exact.
+    HyperLogLog++ with a relative standard deviation of ``rsd``; at 0.005
+    a 5% error is ten standard deviations away. In a group of under 20 values
+    a single hash collision exceeds 5%; the larger sketch makes that rare.
     """
     return cohorts.groupBy("date", "network").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -87,11 +87,14 @@ def network_check(kept_cohorts: DataFrame) -> DataFrame:
     return counts.select("network", "rows", F.row_number().over(w).cast("int").alias("position"))
 
 
-def distinct_key_counts(kept_cohorts: DataFrame, matched: DataFrame) -> DataFrame:
-    """Distinct non-null networks after the exclusion and campaigns after the join, in one row."""
-    values = kept_cohorts.select(F.lit("n").alias("kind"), F.col("network").alias("v")).unionByName(
-        matched.select(F.lit("c").alias("kind"), F.col("campaign_uni").alias("v"))
-    )
+def distinct_key_counts(kept_cohorts: DataFrame, cohorts: DataFrame, spend: DataFrame) -> DataFrame:
+    """Distinct non-null networks after the exclusion and campaigns after the match, in one row.
+
+    A full outer match keeps every row of both sides, so the campaigns are those of either side.
+    """
+    values = kept_cohorts.select(F.lit("n").alias("kind"), F.col("network").alias("v"))
+    for side in (cohorts, spend):
+        values = values.unionByName(side.select(F.lit("c").alias("kind"), F.col("campaign_uni").alias("v")))
     return values.agg(
         F.count_distinct(F.when(F.col("kind") == "n", F.col("v"))).alias("networks"),
         F.count_distinct(F.when(F.col("kind") == "c", F.col("v"))).alias("campaigns"),

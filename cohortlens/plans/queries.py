@@ -305,7 +305,7 @@ def network_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline(spark, folder)
-    return audit.distinct_key_counts(p.kept_cohorts, p.matched)
+    return audit.distinct_key_counts(p.kept_cohorts, p.cohorts, p.spend)
 
 
 def distinct_key_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,8 +369,8 @@ def cohort_export_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    _, quarantine = weekly.load_cohorts(spark, ExportLocations.in_folder(folder))
-    return quarantine
+    """Cohort export rows that the load would reject, with the reason."""
+    return validate.quarantined_cohort_rows(pipeline(spark, folder).raw.cohorts)
 
 
 def spend_export_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,8 +379,8 @@ def spend_export_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    _, quarantine = weekly.load_spend(spark, ExportLocations.in_folder(folder))
-    return quarantine
+    """Spend export rows that the load would reject, with the reason."""
+    return validate.quarantined_spend_rows(pipeline(spark, folder).raw.spend)
 
 
 def _valid_cohorts(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,7 @@ from cohortlens.operators.current import (
     COHORT_CURRENT_COLUMNS,
     SPEND_CURRENT_COLUMNS,
     SPEND_KEY,
-    merge_latest,
 )
-from cohortlens.operators.joins import small_dimension
 from cohortlens.operators.reports import CAMPAIGN_REPORT_COLUMNS, PUBLISHER_REPORT_COLUMNS
 from cohortlens.plans.pipeline import ReportPipeline
 from cohortlens.session import new_work_dir
@@ -34,7 +32,14 @@ from cohortlens.sources.exports import (
     read_spend_export,
     union_platforms,
 )
-from cohortlens.sources.tables import CurrentTable, VersionedTable, list_children, path_exists, replace_output
+from cohortlens.sources.tables import (
+    CurrentTable,
+    VersionedTable,
+    distinct_dates,
+    list_children,
+    path_exists,
+    replace_output,
+)
 
 # Published output names of the weekly job.
 CAMPAIGN_OUTPUT = "sort by date"
@@ -81,7 +86,7 @@ def publish_weekly_report(
             DATES_OUTPUT: _output_path(output_root, DATES_OUTPUT),
         }
         replace_output(
-            campaign.hint("rebalance", "date").sortWithinPartitions("network", "os", "country", "campaign_uni"),
+            campaign.hint("rebalance", "date").sortWithinPartitions("date", "network", "os", "country", "campaign_uni"),
             paths[CAMPAIGN_OUTPUT],
             format,
             ["date"],
@@ -89,7 +94,7 @@ def publish_weekly_report(
         )
         replace_output(
             publisher.hint("rebalance", "date").sortWithinPartitions(
-                "network", "os", "country", "campaign_uni", "adgroup"
+                "date", "network", "os", "country", "campaign_uni", "adgroup"
             ),
             paths[PUBLISHER_OUTPUT],
             format,
@@ -102,8 +107,13 @@ def publish_weekly_report(
     return paths
 
 
-def read_published(spark: SparkSession, path: str, columns, format: str = "parquet") -> DataFrame:
-    """Read a published output back with its columns in published order."""
+def read_published(spark: SparkSession, path: str, columns, format: str = "parquet", like: DataFrame | None = None) -> DataFrame:
+    """Read a published output back with its columns in published order.
+
+    An output without rows has no file to tell its schema; ``like`` gives it then.
+    """
+    if like is not None and not any("=" in name or name.startswith("part-") for name in list_children(spark, path)):
+        return spark.createDataFrame([], like.schema).select(*columns)
     reader = spark.read.format(format)
     if format == "csv":
         reader = reader.options(**CSV_TEXT_OPTIONS).option("inferSchema", "true")
@@ -118,7 +128,8 @@ def weekly_video_report(
 ) -> DataFrame:
     """The whole weekly job; returns the published campaign report."""
     paths = publish_weekly_report(spark, locations, output_root, cfg)
-    return read_published(spark, paths[CAMPAIGN_OUTPUT], CAMPAIGN_REPORT_COLUMNS)
+    like = ReportPipeline.from_locations(spark, locations, cfg).campaign_report
+    return read_published(spark, paths[CAMPAIGN_OUTPUT], CAMPAIGN_REPORT_COLUMNS, like=like)
 
 
 def report_publish(
@@ -134,9 +145,11 @@ def report_publish(
         PUBLISHER_OUTPUT: PUBLISHER_REPORT_COLUMNS,
         DATES_OUTPUT: ("date_start", "date_end"),
     }
+    pipe = ReportPipeline.from_locations(spark, locations, cfg)
+    like = {CAMPAIGN_OUTPUT: pipe.campaign_report, PUBLISHER_OUTPUT: pipe.publisher_report, DATES_OUTPUT: pipe.date_range}
     counts = None
     for name, path in paths.items():
-        part = read_published(spark, path, columns[name]).agg(F.count(F.lit(1)).alias("rows")).select(
+        part = read_published(spark, path, columns[name], like=like[name]).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("output"), F.col("rows").cast("long")
         )
         counts = part if counts is None else counts.unionByName(part)
@@ -281,14 +294,20 @@ REFRESH_COLUMNS: tuple[str, ...] = (
 )
 
 
+def refreshed_report_table(spark: SparkSession, root: str) -> CurrentTable:
+    """The report that a ``ReportRefresher`` at ``root`` keeps current."""
+    return CurrentTable(spark, f"{root.rstrip('/')}/report", REFRESH_COLUMNS[:5], REFRESH_COLUMNS)
+
+
 class ReportRefresher:
     """Keeps a published campaign report current as export batches arrive.
 
     State lives under ``root``: the current cohort and spend tables, the
-    published report (partitioned by install date) and a progress log of the
-    newest export time applied. A refresh merges the batch into the current
-    tables, recomputes only the install dates the batch touches, and
-    overwrites just those date partitions. Re-running a batch changes nothing.
+    published report (kept by install date) and a progress log of the newest
+    export time applied so far. A refresh merges the batch into the current
+    tables, recomputes only the install dates the batch touches, and replaces
+    just those; a date left without report rows disappears. Re-running a
+    batch changes nothing.
     A change of the country mapping needs a full rebuild (a fresh root).
     """
 
@@ -299,52 +318,32 @@ class ReportRefresher:
         self.cfg = cfg
         self.cohorts = cohort_table(spark, f"{self.root}/current_cohorts")
         self.spend = spend_table(spark, f"{self.root}/current_spend")
-        self.report_path = f"{self.root}/report"
+        self.published = refreshed_report_table(spark, self.root)
         self.progress = VersionedTable(spark, f"{self.root}/progress")
 
     def refresh(self, cohort_batch: DataFrame, spend_batch: DataFrame) -> None:
         """Apply one batch of raw export rows (cohort rows tagged with ``os``)."""
         cohorts = validate.valid_cohort_rows(cohort_batch).select(*COHORT_CURRENT_COLUMNS)
         spend = validate.valid_spend_rows(spend_batch).select(*SPEND_CURRENT_COLUMNS)
-        touched = (
-            cohorts.select("date").unionByName(spend.select("date")).where(F.col("date").isNotNull()).distinct()
-        ).checkpoint()
-        if touched.isEmpty():
+        dates = distinct_dates(cohorts.select("date").unionByName(spend.select("date")))
+        if not dates and self.published.exists():
             return
         self.cohorts.merge(cohorts)
         self.spend.merge(spend)
-        dates = small_dimension(touched, self.cfg.broadcast_max_rows)
-        pipe = latest_pipeline_from_tables(
-            self._current(self.cohorts, COHORT_CURRENT_COLUMNS).join(dates, "date", "left_semi"),
-            self._current(self.spend, SPEND_CURRENT_COLUMNS).join(dates, "date", "left_semi"),
-            self.countries,
-            self.cfg,
-        )
-        report = pipe.campaign_report.select(*REFRESH_COLUMNS)
-        (
-            report.hint("rebalance", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.report_path)
-        )
-        applied = cohorts.select("exported_at").unionByName(spend.select("exported_at")).agg(
-            F.max("exported_at").alias("last_exported_at")
-        )
-        self.progress.write_next(applied.coalesce(1))
-
-    def _current(self, table: CurrentTable, columns) -> DataFrame:
-        if table.exists():
-            return table.read()
-        schema = validate.COHORT_TABLE_SCHEMA if table is self.cohorts else validate.SPEND_TABLE_SCHEMA
-        return self.spark.createDataFrame([], schema).select(*columns)
+        pipe = latest_pipeline_from_tables(self.cohorts.read(dates), self.spend.read(dates), self.countries, self.cfg)
+        self.published.replace(pipe.campaign_report.select(*REFRESH_COLUMNS), dates)
+        applied = cohorts.select("exported_at").unionByName(spend.select("exported_at"))
+        before = self.last_exported_at()
+        if before is not None:
+            applied = applied.unionByName(before.select(F.col("last_exported_at").alias("exported_at")))
+        self.progress.write_next(applied.agg(F.max("exported_at").alias("last_exported_at")).coalesce(1))
 
     def last_exported_at(self) -> DataFrame | None:
         """Newest export time applied so far, for a restart to resume after."""
         return self.progress.read()
 
     def report(self) -> DataFrame:
-        return self.spark.read.parquet(self.report_path).select(*REFRESH_COLUMNS)
+        return self.published.read()
 
 
 EXPORT_MONTH = "_export_month"
@@ -353,7 +352,7 @@ EXPORT_MONTH = "_export_month"
 def _stage_by_export_month(df: DataFrame, path: str) -> list[str]:
     """Write ``df`` once, partitioned by calendar month of ``exported_at``; return its months.
 
-    Rows without an export time form no month and are never replayed.
+    Rows without an export time form a batch of their own, which comes last.
     """
     df.withColumn(EXPORT_MONTH, F.date_format("exported_at", "yyyy-MM")).write.partitionBy(EXPORT_MONTH).parquet(
         path
@@ -362,7 +361,7 @@ def _stage_by_export_month(df: DataFrame, path: str) -> list[str]:
     return [
         name[len(prefix):]
         for name in list_children(df.sparkSession, path)
-        if name.startswith(prefix) and name != f"{prefix}__HIVE_DEFAULT_PARTITION__"
+        if name.startswith(prefix)
     ]
 
 

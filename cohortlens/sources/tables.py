@@ -8,15 +8,23 @@ restarts safe without a table format:
   under the published name and a rerun converges to the same result;
 * ``VersionedTable`` appends ``version=N`` folders and reads the highest one
   that finished, so a merge never overwrites the table it is reading;
-* ``CurrentTable`` keeps the latest row per key, partitioned by date, and
-  rewrites only the dates a batch touches.
+* ``CurrentTable`` keeps the latest row per key by date; a batch adds folders
+  for the dates it touches and publishes them with a new manifest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+import json
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Partition column of stored dates; the rows themselves keep ``date``.
+STORED_DATE = "stored_date"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -105,14 +113,13 @@ class VersionedTable:
 
 
 class CurrentTable:
-    """A current table partitioned by ``date``, merged one batch at a time.
-
-    A merge reads only the date partitions the batch touches, keeps the
-    latest row per key (see ``latest_per_key``), checkpoints the result to
-    cut it loose from the files it read, and overwrites just those
-    partitions; the first batch is written straight away. Work is
-    proportional to the touched dates, not to the table, and re-applying a
-    batch leaves the table unchanged.
+    """A table kept by ``date`` and changed one batch of dates at a time.
+
+    A change writes the rows of the dates it touches to a folder of its own
+    and then publishes a manifest, which names the folder of every date. No
+    file is ever overwritten: a reader sees the table before or after a
+    change, and a job that stops in between leaves it as it was. Folders of
+    other dates are neither read nor written.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]):
@@ -120,32 +127,57 @@ class CurrentTable:
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
         self.columns = tuple(columns)
+        self.manifest = VersionedTable(spark, f"{self.path}/manifest")
 
     def exists(self) -> bool:
-        """True once a batch has been merged (a dynamic overwrite leaves no _SUCCESS file)."""
-        return any(name.startswith("date=") for name in list_children(self.spark, self.path))
-
-    def read(self) -> DataFrame:
-        """The current rows; the table must have received a batch."""
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        """True once a batch has been applied, even one without rows."""
+        return self.manifest.current_path() is not None
+
+    def _published(self) -> tuple[dict[dt.date, str], T.StructType]:
+        """Folder of each date (one manifest row per date) and the stored schema."""
+        rows = self.manifest.read().collect()
+        schema = T.StructType.fromJson(json.loads(next(r.folder for r in rows if r.date is None)))
+        return {r.date: r.folder for r in rows if r.date is not None}, schema
+
+    def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
+        """The current rows, or those of some dates only; a batch must have been applied."""
+        folders, schema = self._published()
+        paths = [f"{self.path}/{folder}" for date, folder in folders.items() if dates is None or date in dates]
+        if not paths:
+            return self.spark.createDataFrame([], schema).select(*self.columns)
+        return self.spark.read.schema(schema).parquet(*paths).select(*self.columns)
+
+    def replace(self, rows: DataFrame, dates: Collection[dt.date]) -> None:
+        """Make ``rows`` all that the table has of ``dates``; a date without rows disappears."""
+        folders, _ = self._published() if self.exists() else ({}, None)
+        rows = rows.select(*self.columns)
+        folder = f"data/{uuid.uuid4().hex}"
+        stored = rows.withColumn(STORED_DATE, F.col("date")).hint("rebalance", STORED_DATE)
+        stored.write.partitionBy(STORED_DATE).parquet(f"{self.path}/{folder}")
+        kept = {date: old for date, old in folders.items() if date not in dates}
+        for name in list_children(self.spark, f"{self.path}/{folder}"):
+            if name.startswith(f"{STORED_DATE}="):
+                kept[dt.date.fromisoformat(name.split("=", 1)[1])] = f"{folder}/{name}"
+        entries = [(None, rows.schema.json()), *sorted(kept.items())]
+        self.manifest.write_next(self.spark.createDataFrame(entries, "date date, folder string").coalesce(1))
 
     def merge(self, batch: DataFrame) -> None:
-        from pyspark.sql import functions as F
+        """Add a batch, keeping the latest row per key (see ``latest_per_key``).
 
+        Applying a batch again leaves the table unchanged, and so does an
+        older export that arrives late.
+        """
         from cohortlens.operators.current import latest_per_key
 
         rows = batch.select(*self.columns).where(F.col("date").isNotNull())
+        dates = distinct_dates(rows)
         if self.exists():
-            dates = rows.select("date").distinct()
-            touched = self.spark.read.parquet(self.path).select(*self.columns).join(dates, "date", "left_semi")
-            # The write below replaces files this plan reads, so materialise first.
-            merged = latest_per_key(touched.unionByName(rows), self.keys).checkpoint()
-        else:
-            merged = latest_per_key(rows, self.keys)
-        (
-            merged.hint("rebalance", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.path)
-        )
+            if not dates:
+                return
+            rows = self.read(dates).unionByName(rows)
+        self.replace(latest_per_key(rows, self.keys), dates)
+
+
+def distinct_dates(rows: DataFrame) -> set[dt.date]:
+    """The dates that some rows have: one value per day, however many rows there are."""
+    return {r.date for r in rows.select("date").where(F.col("date").isNotNull()).distinct().collect()}

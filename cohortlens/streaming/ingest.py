@@ -19,29 +19,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.config import ANDROID, DEFAULT_CONFIG, IOS, ReportConfig
 from cohortlens.functions.columns import parse_date, seconds_between_due_and_export
-from cohortlens.plans.weekly import REFRESH_COLUMNS, ReportRefresher, cohort_table, spend_table
+from cohortlens.plans.weekly import ReportRefresher, cohort_table, refreshed_report_table, spend_table
 from cohortlens.sources import validate
 from cohortlens.sources.exports import COHORT_EXPORT_SCHEMA, SPEND_EXPORT_SCHEMA
 
 
 @dataclass(frozen=True)
 class LandingFiles:
-    """Where export files land and which file names belong to which export."""
+    """Where exports land and which names belong to which export.
+
+    An export is a file or, as Spark writes it, a folder of files.
+    """
 
     folder: str
     cohort_ios_glob: str = "cohort_ios*.parquet"
     cohort_android_glob: str = "cohort_android*.parquet"
     ad_spend_glob: str = "ad_spend*.parquet"
-    max_files_per_trigger: int = 1
+    max_files_per_trigger: int | None = None
 
 
 def _stream(spark: SparkSession, landing: LandingFiles, glob: str, schema) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", landing.max_files_per_trigger)
-        .parquet(landing.folder)
-    )
+    reader = spark.readStream.schema(schema)
+    if landing.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", landing.max_files_per_trigger)
+    return reader.parquet(f"{landing.folder.rstrip('/')}/{glob}")
 
 
 def cohort_stream(spark: SparkSession, landing: LandingFiles) -> DataFrame:
@@ -123,8 +124,8 @@ def start_report_stream(
 
     Cohort and spend rows travel in one stream (a union tagged by ``kind``),
     so one ``foreachBatch`` applies both sides of a batch together: merge
-    into the current tables, recompute the install dates touched, overwrite
-    those report partitions.
+    into the current tables, recompute the install dates touched, replace
+    those of the report.
     """
     refresher = ReportRefresher(spark, root, countries, cfg)
     cohorts = cohort_stream(spark, landing).withColumn("kind", F.lit("cohort"))
@@ -145,7 +146,8 @@ def start_report_stream(
 
 
 def report_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/report").select(*REFRESH_COLUMNS)
+    """The report that a report stream with state at ``root`` keeps current."""
+    return refreshed_report_table(spark, root).read()
 
 
 def export_volume_stream(spark: SparkSession, landing: LandingFiles, grace_hours: int = 48) -> DataFrame:
