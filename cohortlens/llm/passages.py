@@ -4,7 +4,9 @@ A text is a row of units: bytes, or words. Of the runs of a few units within a w
 the one of least hash is the window's anchor. Equal windows have equal anchors, so only
 windows whose anchor occurs again can be repeated. What such windows cover, the phrase,
 is short, and equal phrases are looked at once, however many texts hold them. How phrases
-are searched for repeated windows is up to the caller.
+are searched for repeated windows is up to the caller. Only where an anchor has more phrases
+than are searched together, such as at the edges of a notice that many texts hold, their
+windows are compared one by one, so that no search grows with the anchor's frequency.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.common import stored
@@ -22,7 +24,7 @@ from cohortlens.llm.tokens import mixed, run_hashes, slices, utf8, word_hashes,
 
 #: Bits of a position; no string is longer.
 _PLACE = np.uint64(31)
-#: Bytes of phrases that are searched together, on average.
+#: Bytes of phrases that are searched together, on average; an anchor with more is not searched.
 SHARD = 2 << 20
 _ANCHOR = "code long, node long, first long, last long"
 
@@ -152,6 +154,36 @@ def _phrases(docs: DataFrame, wanted: DataFrame, units_of: Callable[[pa.Array],
     return found.select("node", "first", "code", F.xxhash64("code", "data").alias("phrase"), "data")
 
 
+def _crowded(phrases: DataFrame) -> DataFrame:
+    """The codes whose distinct phrases have more than SHARD bytes; there are few."""
+    distinct = phrases.groupBy("code", "phrase").agg(F.max(F.length("data")).alias("bytes"))
+    return distinct.groupBy("code").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > SHARD).select("code")
+
+
+def _compared(distinct: DataFrame, kind: np.dtype, window: int) -> DataFrame:
+    """What repeated windows cover in (phrase, data, twice), as (phrase, begin, finish), by a hash of every window."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 1024):
+                batch = whole.slice(at, 1024)
+                data = batch["data"].to_pylist()
+                lengths = np.array([len(d) // kind.itemsize for d in data], dtype=np.int64)
+                first = np.cumsum(lengths) - lengths
+                which = np.repeat(np.arange(len(data)), lengths - window + 1)  # no phrase is shorter than a window
+                begin = np.arange(len(which)) - (first - np.arange(len(data)) * (window - 1))[which]
+                start = first[which] + begin
+                hashes = run_hashes(np.frombuffer(b"".join(data), dtype=kind).astype(np.uint64) + np.uint64(1), start, start + window)
+                columns = [pa.array(hashes.view(np.int64)), batch["phrase"].take(pa.array(which)), pa.array(begin), batch["twice"].take(pa.array(which))]
+                yield pa.RecordBatch.from_arrays(columns, names=["window", "phrase", "begin", "twice"])
+
+    windows = distinct.select("phrase", "data", "twice").mapInArrow(cut, "window long, phrase long, begin long, twice boolean")
+    again = windows.groupBy("window").agg((F.max("twice") | (F.count("*") > 1)).alias("again")).where("again").select("window")
+    in_phrase = Window.partitionBy("phrase").orderBy("begin")
+    runs = windows.join(again, "window", "left_semi").select("phrase", "begin", (F.col("begin") - F.row_number().over(in_phrase)).alias("run"))
+    return runs.groupBy("phrase", "run").agg(F.min("begin").alias("begin"), (F.max("begin") + window).alias("finish")).drop("run")
+
+
 def repeated_spans(
     docs: DataFrame,
     units_of: Callable[[pa.Array], Units],
@@ -169,7 +201,7 @@ def repeated_spans(
     """
     anchored = _repeated(_windows(docs, units_of, window, gram))
     phrases = stored(_phrases(docs, stored(anchored, "anchors"), units_of, window), "phrases")
-    distinct = phrases.groupBy("phrase").agg(F.first("code").alias("code"), F.first("data").alias("data"), (F.count("*") > 1).alias("twice"))
+    distinct = lambda some: some.groupBy("phrase").agg(F.first("code").alias("code"), F.first("data").alias("data"), (F.count("*") > 1).alias("twice"))
     total = phrases.agg(F.coalesce(F.sum(F.length("data")), F.lit(0))).first()[0]
 
     def run(table: pa.Table) -> pa.Table:
@@ -177,8 +209,14 @@ def repeated_spans(
         names = table["phrase"].to_numpy()[which]
         return pa.table({"phrase": pa.array(names, pa.int64()), "begin": pa.array(begin, pa.int64()), "finish": pa.array(finish, pa.int64())})
 
-    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("code"), F.lit(1 + total // SHARD)))
+    crowded = stored(_crowded(phrases), "crowded-anchors")
+    any_crowded = not crowded.isEmpty()
+    rest = phrases.join(F.broadcast(crowded), "code", "left_anti") if any_crowded else phrases
+    sharded = distinct(rest).withColumn("shard", F.pmod(F.xxhash64("code"), F.lit(1 + total // SHARD)))
     covered = sharded.groupBy("shard").applyInArrow(run, "phrase long, begin long, finish long")
+    if any_crowded:
+        kind = units_of(pa.array([""])).values.dtype
+        covered = covered.union(_compared(distinct(phrases.join(F.broadcast(crowded), "code", "left_semi")), kind, window))
     spans = (
         phrases.select("node", "first", "phrase")
         .join(covered, "phrase")

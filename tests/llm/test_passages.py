@@ -8,7 +8,9 @@ from collections import Counter
 
 import numpy as np
 
-from cohortlens.llm import phrase_automata, suffix_array
+import pytest
+
+from cohortlens.llm import passages, phrase_automata, suffix_array
 
 SCHEMA = "doc_id long, text string, node string, spans string"
 
@@ -57,6 +59,27 @@ def test_recurring_passages(spark):
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept) for r in got) == want
 
 
+@pytest.mark.parametrize("module, search", [(suffix_array, "repeats"), (phrase_automata, "locate")])
+def test_notice_in_most_texts(spark, monkeypatch, module, search):
+    """No search gets more phrases because more texts hold a notice, and none of its repeats is missed."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    notice, before = [word() for _ in range(70)], [[word() for _ in range(3)] for _ in range(40)]
+    texts = [" ".join([word() for _ in range(40)] + rng.choice(before) + notice + [word() for _ in range(40)]) for _ in range(400)]
+    found, most = getattr(module, search), 10 << 12
+
+    def bounded(phrases, twice, window):
+        assert sum(map(len, phrases)) <= most
+        return found(phrases, twice, window)
+
+    monkeypatch.setattr(passages, "SHARD", 1 << 12)
+    monkeypatch.setattr(module, search, bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    remove, window, units = (suffix_array.remove_repeats, 200, str.encode) if module is suffix_array else (phrase_automata.remove_recurring, 35, str.split)
+    got = {r.doc_id: r.n_removed for r in remove(docs, window).select("row.doc_id", "n_removed").collect()}
+    assert got == {i: sum(flags) for i, flags in enumerate(covered([units(t) for t in texts], window))}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_array.remove_repeats(empty).count() == phrase_automata.remove_recurring(empty).count() == 0
