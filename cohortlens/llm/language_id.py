@@ -108,14 +108,17 @@ def train(
     """A model from (text, lang) rows; None without a labelled text.
 
     Learns from a sample of at most `per_language` whole texts of each language,
-    chosen by their hash; rows that lack a text or language are left out.
+    chosen by their hash; copies of a text count once, and rows that lack a text or
+    language are left out.
     """
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = known.groupBy("lang").count()
-    spread = F.shiftrightunsigned(F.xxhash64("text"), 11) * F.lit(2.0**-53)
-    near = known.join(counts, "lang").where(spread < F.lit(1.5 * per_language) / F.col("count") + F.lit(1e-9))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = near.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
+    known = labelled.where("text is not null and lang is not null").select("lang", F.xxhash64("text").alias("name"), "text")
+    names = known.select("lang", "name").distinct()
+    counts = names.groupBy("lang").count()
+    spread = F.shiftrightunsigned("name", 11) * F.lit(2.0**-53)
+    near = names.join(F.broadcast(counts), "lang").where(spread < F.lit(1.5 * per_language) / F.col("count") + F.lit(1e-9))
+    by_hash = Window.partitionBy("lang").orderBy("name")
+    chosen = near.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language).select("lang", "name")
+    sample = known.join(F.broadcast(chosen), ["lang", "name"]).groupBy("lang", "name").agg(F.first("text").alias("text"))
 
     @F.pandas_udf("buckets binary, counts binary")
     def packed(texts: pd.Series) -> pd.DataFrame:

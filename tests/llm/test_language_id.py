@@ -50,3 +50,10 @@ def test_without_labels_or_rows(spark):
     assert language_id.train(docs) is None
     assert language_id.identify(docs, None).first().language == "und"
     assert language_id.identify(docs.limit(0), None).count() == 0
+
+
+def test_languages_of_few_texts_with_many_copies(spark):
+    texts = [(f"{'abcdefghijkl'[i] * 4} {n}", f"l{i:02}") for i in range(12) for n in range(10)]
+    copies = spark.createDataFrame(texts, "text string, lang string").crossJoin(spark.range(60))
+    model = language_id.train(copies, per_language=40, epochs=1)
+    assert model.languages == sorted({lang for _, lang in texts})
