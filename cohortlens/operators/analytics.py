@@ -9,11 +9,12 @@ already aggregated rows (a few per date and network).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import ANDROID, DEFAULT_CONFIG, IOS, ReportConfig
 from cohortlens.functions.columns import count_if, is_finite, ratio, week_start
+from cohortlens.operators.joins import JOIN_KEYS, spend_per_cell
 
 SHARE = DEFAULT_CONFIG.net_revenue_share
 
@@ -197,28 +198,45 @@ def top_publishers_by_revenue(publisher: DataFrame, top: int = 10) -> DataFrame:
 # --- on measured and decided rows --------------------------------------------
 
 
-def infinite_arpu_rows(measured: DataFrame) -> DataFrame:
-    """Rows per network whose ARPU is infinite (revenue on a day with no cohort size)."""
-    def inf(c: str) -> F.Column:
-        return F.abs(F.col(c)) == F.lit(float("inf"))
+MATCH_CELL = [*JOIN_KEYS, "country"]
 
-    return measured.groupBy("network").agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_if(inf("d1_arpu")).alias("inf_d1"),
-        count_if(inf("d3_arpu")).alias("inf_d3"),
-        count_if(inf("d7_arpu")).alias("inf_d7"),
-        count_if(F.col("d7_arpu") == F.lit(float("-inf"))).alias("neg_inf_d7"),
-    )
 
+def infinite_arpu_rows(measured_cohorts: DataFrame, spend: DataFrame) -> DataFrame:
+    """Matched rows per network whose ARPU is infinite (revenue on a day with no cohort size).
+
+    Only ``rows`` counts spend that met no cohort, which has no ARPU. Cohort
+    rows are counted per cell before they meet spend.
+    """
+    def inf(c: str) -> Column:
+        return F.abs(F.col(c)) == F.lit(float("inf"))
 
-def unmatched_cohort_cells(measured: DataFrame) -> DataFrame:
-    """Paid cohort rows that found no spend row, per network."""
-    rows = measured.where(F.col("has_cohort") & ~F.col("has_spend"))
-    return rows.groupBy("network").agg(
+    counts = {
+        "rows": F.count(F.lit(1)),
+        "inf_d1": count_if(inf("d1_arpu")),
+        "inf_d3": count_if(inf("d3_arpu")),
+        "inf_d7": count_if(inf("d7_arpu")),
+        "neg_inf_d7": count_if(F.col("d7_arpu") == F.lit(float("-inf"))),
+    }
+    cells = measured_cohorts.groupBy(*MATCH_CELL).agg(*[c.alias(n) for n, c in counts.items()])
+    costs = spend_per_cell(spend)
+    repeats = F.coalesce("spend_rows", F.lit(1))
+    cohort_side = cells.join(costs, MATCH_CELL, "left").select("network", *[(F.col(n) * repeats).alias(n) for n in counts])
+    keyed = spend.select(*JOIN_KEYS, F.col("country_code").alias("country"))
+    spend_only = keyed.join(cells.dropna(subset=MATCH_CELL), MATCH_CELL, "left_anti").groupBy("network").agg(F.count(F.lit(1)).alias("rows"))
+    both = cohort_side.unionByName(spend_only, allowMissingColumns=True)
+    return both.groupBy("network").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts])
+
+
+def unmatched_cohort_cells(measured_cohorts: DataFrame, spend: DataFrame) -> DataFrame:
+    """Paid cohort rows that found no spend row, per network; counted per cell before the match."""
+    cells = measured_cohorts.groupBy(*MATCH_CELL).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("cohort_day_0").alias("cohort_day_0"),
         F.sum("d7_net_revenue").alias("d7_net_revenue"),
     )
+    return cells.join(spend_per_cell(spend), MATCH_CELL, "left_anti").groupBy("network").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "cohort_day_0", "d7_net_revenue")]
+    )
 
 
 def unmatched_spend(matched: DataFrame) -> DataFrame:
@@ -315,19 +333,23 @@ def pause_changes_by_week(decided: DataFrame) -> DataFrame:
     )
 
 
-def payback_day(matched: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def payback_day(cohorts: DataFrame, spend: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """First cohort age at which a campaign cell's cumulative net revenue covers its cost.
 
-    Rows are first summed per (cell, age), so the running sum runs over at
-    most one row per age of a cell.
+    ``cohorts`` are conformed cohort rows. They are summed per cell and age
+    before they meet spend, so the join and the running sum handle at most
+    one row per age of a cell. As in the matched rows, revenue counts once
+    per spend row of the cell.
     """
     keys = ["date", "network", "os", "country", "campaign_uni"]
-    rows = matched.where(F.col("has_cohort"))
-    for k in keys:
-        rows = rows.where(F.col(k).isNotNull())
-    per_age = rows.groupBy(*keys, "days_after_install").agg(
-        F.sum(F.coalesce(F.col("revenue"), F.lit(0.0))).alias("_rev"),
-        F.max("cost").alias("_cost"),
+    sums = cohorts.dropna(subset=keys).groupBy(*keys, "days_after_install").agg(
+        F.sum(F.coalesce(F.col("revenue"), F.lit(0.0))).alias("_rev")
+    )
+    per_age = sums.join(spend_per_cell(spend), keys, "left").select(
+        *keys,
+        "days_after_install",
+        (F.col("_rev") * F.coalesce("spend_rows", F.lit(1))).alias("_rev"),
+        F.col("cost").alias("_cost"),
     )
     w_cell = Window.partitionBy(*keys)
     w_run = w_cell.orderBy("days_after_install").rowsBetween(Window.unboundedPreceding, 0)
@@ -410,7 +432,7 @@ def tracker_report(cohorts: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> Da
     )
 
 
-def size_band(size) -> F.Column:
+def size_band(size) -> Column:
     """Cohort size bands of the pause and bid rules."""
     s = F.col(size) if isinstance(size, str) else size
     return (

@@ -91,12 +91,12 @@ CONFORMED_SPEND_COLUMNS: tuple[str, ...] = (
 )
 
 
-def select_cohort_columns(df: DataFrame) -> DataFrame:
-    """Keep the report's cohort columns; fails if one is missing."""
-    missing = [c for c in COHORT_COLUMNS if c not in df.columns]
+def select_cohort_columns(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Keep the report's cohort columns, and those to ``carry`` along; fails if one is missing."""
+    missing = [c for c in (*carry, *COHORT_COLUMNS) if c not in df.columns]
     if missing:
         raise ValueError(f"cohort export lacks columns {missing}")
-    return df.select(*COHORT_COLUMNS)
+    return df.select(*carry, *COHORT_COLUMNS)
 
 
 def exclude_networks(df: DataFrame, networks: Sequence[str], column: str = "network") -> DataFrame:
@@ -124,25 +124,31 @@ def fill_missing(df: DataFrame, keep: Sequence[str] = ("date",)) -> DataFrame:
     return out
 
 
-def excluded_cohorts(raw_cohorts: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def excluded_cohorts(
+    raw_cohorts: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, carry: Sequence[str] = ()
+) -> DataFrame:
     """Typed cohort rows with a parsed date, after the network exclusion, before the fill."""
-    typed = select_cohort_columns(raw_cohorts)
+    typed = select_cohort_columns(raw_cohorts, carry)
     if dict(typed.dtypes)["date"] != "date":
         typed = typed.withColumn("date", parse_date("date", cfg.date_formats))
     return exclude_networks(typed, cfg.excluded_networks)
 
 
-def conform_cohorts(raw_cohorts: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def conform_cohorts(
+    raw_cohorts: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, carry: Sequence[str] = ()
+) -> DataFrame:
     """Cohort rows ready to be matched to spend.
 
     Input: both platforms' exports, tagged with ``os`` and unioned by name.
     Every row counts, repeats included. Unparseable dates become null;
     excluded networks go; every other null becomes 0 or '0'; ages get a
-    rounded week number; campaigns get the spend side's spelling.
+    rounded week number; campaigns get the spend side's spelling. Columns to
+    ``carry`` come first and unchanged.
     """
-    kept = excluded_cohorts(raw_cohorts, cfg)
-    filled = fill_missing(kept, keep=("date",))
+    kept = excluded_cohorts(raw_cohorts, cfg, carry)
+    filled = fill_missing(kept, keep=("date", *carry))
     return filled.select(
+        *carry,
         "date",
         "os",
         "tracker",
@@ -189,16 +195,21 @@ def country_lookup(
 
 
 def conform_spend(
-    raw_spend: DataFrame, countries: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG
+    raw_spend: DataFrame,
+    countries: DataFrame,
+    cfg: ReportConfig = DEFAULT_CONFIG,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Spend rows ready to be matched to cohorts.
 
     Country name -> code, 'A' -> 'a' in the OS, source -> network, parsed
     date, and ``spend_cpi`` = cost / installs with signed infinity on zero
-    installs. Every row counts, repeats included.
+    installs. Every row counts, repeats included. Columns to ``carry`` come
+    first and unchanged.
     """
     date = F.col("date") if dict(raw_spend.dtypes)["date"] == "date" else parse_date("date", cfg.date_formats)
     prepared = raw_spend.select(
+        *carry,
         date.alias("date"),
         "source",
         source_to_network("source", cfg).alias("network"),
@@ -215,4 +226,4 @@ def conform_spend(
         "cvr",
     )
     looked_up = country_lookup(prepared, countries, cfg)
-    return looked_up.withColumn("spend_cpi", ratio("cost", "installs")).select(*CONFORMED_SPEND_COLUMNS)
+    return looked_up.withColumn("spend_cpi", ratio("cost", "installs")).select(*carry, *CONFORMED_SPEND_COLUMNS)

@@ -161,6 +161,18 @@ def match_cohorts_to_spend(cohorts: DataFrame, spend: DataFrame) -> DataFrame:
     return with_spend.unionByName(spend_only)
 
 
+def spend_per_cell(spend: DataFrame) -> DataFrame:
+    """Number of spend rows (``spend_rows``) and highest ``cost`` per date, network, OS, campaign and country.
+
+    For analyses that aggregate cohort rows before they meet spend: a cohort
+    row that matches m spend rows counts m times. Rows with a null key match
+    nothing and are left out.
+    """
+    keys = [*JOIN_KEYS, "country"]
+    rows = spend.select(*JOIN_KEYS, F.col("country_code").alias("country"), "cost").dropna(subset=keys)
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("spend_rows"), F.max("cost").alias("cost"))
+
+
 def _cohort_name(joined_name: str) -> str:
     return "campaign" if joined_name == "cohort_campaign" else joined_name
 

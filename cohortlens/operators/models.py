@@ -150,47 +150,46 @@ def d30_revenue(cohorts: DataFrame, test_share: float = 0.2, seed: int = 11) ->
 CURVE_DAYS: tuple[int, ...] = (1, 3, 7, 14, 30)
 
 
-def campaign_curves(cohorts: DataFrame, net_share: float = 0.7) -> DataFrame:
-    """Retention and cumulative net ARPU on days 1, 3, 7, 14 and 30 per campaign."""
+def campaign_curves(cohorts: DataFrame, spend: DataFrame, net_share: float = 0.7) -> DataFrame:
+    """Retention, cumulative net ARPU on days 1, 3, 7, 14 and 30, and CPI per campaign.
+
+    A value is null where the campaign has no cohorts of that age yet, or no
+    spend with installs.
+    """
     age = F.col("days_after_install")
     aggs = []
     for d in CURVE_DAYS:
         on = age == d
-        aggs += [
-            F.sum(F.when(on, F.col("retained_users"))).alias(f"_ret_{d}"),
-            F.sum(F.when(on, F.col("revenue_total"))).alias(f"_rev_{d}"),
-            F.sum(F.when(on, F.col("cohort_size"))).alias(f"_size_{d}"),
-        ]
-    agg = cohorts.groupBy("network", "campaign_uni").agg(*aggs)
-    cols = []
-    for d in CURVE_DAYS:
-        size = F.col(f"_size_{d}")
-        cols.append(F.coalesce(F.when(size > 0, F.col(f"_ret_{d}") / size), F.lit(0.0)).alias(f"retention_d{d}"))
-        cols.append(
-            F.coalesce(F.when(size > 0, F.lit(net_share) * F.col(f"_rev_{d}") / size), F.lit(0.0)).alias(
-                f"arpu_d{d}"
-            )
-        )
-    return agg.select("network", "campaign_uni", *cols)
+        size = F.sum(F.when(on, F.col("cohort_size")))
+        aggs.append(F.try_divide(F.sum(F.when(on, F.col("retained_users"))), size).alias(f"retention_d{d}"))
+        aggs.append(F.try_divide(F.lit(net_share) * F.sum(F.when(on, F.col("revenue_total"))), size).alias(f"arpu_d{d}"))
+    costs = spend.groupBy("network", "campaign_uni").agg(F.try_divide(F.sum("cost"), F.sum("installs")).alias("cpi"))
+    return cohorts.groupBy("network", "campaign_uni").agg(*aggs).join(costs, ["network", "campaign_uni"], "left")
 
 
-def campaign_clusters(cohorts: DataFrame, k: int = 4, seed: int = 3, max_iter: int = 50) -> DataFrame:
-    """Segment campaigns by their retention and revenue curves with k-means.
+def campaign_clusters(cohorts: DataFrame, spend: DataFrame, k: int = 4, seed: int = 3, max_iter: int = 50) -> DataFrame:
+    """Segment campaigns by their retention and revenue curves and their cost per install with k-means.
 
+    What a campaign has not reached yet is taken as the median of the others,
+    so that young campaigns aren't mistaken for ones that lost all users.
     Features are standardized; k-means iterates until centers move less
     than its tolerance or ``max_iter`` is reached. Output per campaign: the
     curve values, ``cluster`` and ``distance`` to its center.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    curves = campaign_curves(cohorts)
-    cols = [c for c in curves.columns if c.startswith(("retention_", "arpu_"))]
+    curves = campaign_curves(cohorts, spend)
+    cols = [c for c in curves.columns if c.startswith(("retention_", "arpu_", "cpi"))]
+    known = curves.agg(*[F.count(c).alias(c) for c in cols]).first()
+    used = [c for c in cols if known[c]]
+    filled = [f"_{c}" for c in used]
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=cols, outputCol="_raw"),
+            Imputer(inputCols=used, outputCols=filled, strategy="median"),
+            VectorAssembler(inputCols=filled, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features", predictionCol="cluster"),
         ]

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, ReportConfig
@@ -151,6 +151,7 @@ def matched_partial(
     spend: DataFrame,
     keys: Sequence[str] = CAMPAIGN_KEYS,
     measures: Sequence[tuple[str, str]] = REPORT_MEASURES,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The partial report of the matched rows, computed without matching rows.
 
@@ -162,19 +163,19 @@ def matched_partial(
     scaled by m (by 1 without spend) and spend sums and counts by k, while
     maxima are unchanged. Spend that meets no cohort row never reaches a
     report, and spend rows with a null key never match, so both are left out
-    before aggregating.
+    before aggregating. ``by`` names columns of both sides, such as the run a
+    row belongs to, that set reports apart: they become the first keys.
     """
+    keys, shared = (*by, *keys), (*by, *CAMPAIGN_KEYS)
     cohort_measures = [(n, h) for n, h in measures if n not in SPEND_MEASURES]
     spend_measures = [(n, h) for n, h in measures if n in SPEND_MEASURES]
     cohort_part = _side_partial(report_rows(cohorts, keys, cohort_measures), keys, cohort_measures, "_k")
     spend_rows = spend.select(
-        *[F.col("country_code" if k == "country" else k).alias(k) for k in CAMPAIGN_KEYS],
+        *[F.col("country_code" if k == "country" else k).alias(k) for k in shared],
         *[F.col(n) for n, _ in spend_measures],
     )
-    spend_part = _side_partial(
-        report_rows(spend_rows, CAMPAIGN_KEYS, spend_measures), CAMPAIGN_KEYS, spend_measures, "_m"
-    )
-    joined = cohort_part.join(spend_part, list(CAMPAIGN_KEYS), "left")
+    spend_part = _side_partial(report_rows(spend_rows, shared, spend_measures), shared, spend_measures, "_m")
+    joined = cohort_part.join(spend_part, list(shared), "left")
     k = F.col("_k")
     m = F.coalesce(F.col("_m"), F.lit(1).cast("long"))
     cols: list[Column] = [F.col(c) for c in keys]
@@ -230,8 +231,9 @@ def with_campaign_ratios(report: DataFrame) -> DataFrame:
     )
 
 
-def campaign_report_from_partial(partial: DataFrame) -> DataFrame:
-    return with_campaign_ratios(finish_report(partial, CAMPAIGN_KEYS)).select(*CAMPAIGN_REPORT_COLUMNS)
+def campaign_report_from_partial(partial: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    report = finish_report(partial, (*by, *CAMPAIGN_KEYS))
+    return with_campaign_ratios(report).select(*by, *CAMPAIGN_REPORT_COLUMNS)
 
 
 def publisher_report_from_partial(partial: DataFrame) -> DataFrame:
@@ -241,12 +243,13 @@ def publisher_report_from_partial(partial: DataFrame) -> DataFrame:
     )
 
 
-def campaign_report(cohorts: DataFrame, spend: DataFrame) -> DataFrame:
+def campaign_report(cohorts: DataFrame, spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (date, network, os, country, campaign_uni) with the 27 measures and two CPIs.
 
-    ``cohorts`` are measured cohort rows, ``spend`` conformed spend rows.
+    ``cohorts`` are measured cohort rows, ``spend`` conformed spend rows. With
+    ``by``, columns of both sides, there is one report per value of them.
     """
-    return campaign_report_from_partial(matched_partial(cohorts, spend, CAMPAIGN_KEYS))
+    return campaign_report_from_partial(matched_partial(cohorts, spend, CAMPAIGN_KEYS, by=by), by)
 
 
 def publisher_report(cohorts: DataFrame, spend: DataFrame) -> DataFrame:
@@ -274,6 +277,39 @@ def publisher_report_of_matched(measured: DataFrame) -> DataFrame:
     return publisher_report_from_partial(partial_report(rows, PUBLISHER_KEYS))
 
 
+def split_campaign_cost(publisher: DataFrame) -> DataFrame:
+    """Publisher report rows with ``split_cost``, their share of the campaign cell's cost.
+
+    The report repeats a cell's whole cost on each of its publishers; here it
+    is dealt out in proportion to their day-0 installs, or equally where the
+    cell has none, so that nothing is lost or counted twice.
+    """
+    cell = Window.partitionBy(*CAMPAIGN_KEYS)
+    installs, all_installs = F.col("cohort_day_0"), F.sum("cohort_day_0").over(cell)
+    share = F.when(all_installs > 0, installs / all_installs).otherwise(F.lit(1.0) / F.count(F.lit(1)).over(cell))
+    return publisher.withColumn("split_cost", F.col("cost") * share)
+
+
+def publisher_return(publisher: DataFrame) -> DataFrame:
+    """True cost, cost per install and day-7 return of each publisher per network and OS.
+
+    ``publisher`` is the publisher report. Installs and revenue of cells
+    without spend count towards the publisher but not towards its ratios.
+    """
+    rows = split_campaign_cost(publisher)
+    costed = F.col("cost").isNotNull()
+    sums = rows.groupBy("network", "os", "adgroup").agg(
+        F.sum("cohort_day_0").alias("installs"),
+        F.sum("d7_net_revenue").alias("d7_net_revenue"),
+        F.sum("split_cost").alias("cost"),
+        F.sum(F.when(costed, F.col("cohort_day_0"))).alias("costed_installs"),
+        F.sum(F.when(costed, F.col("d7_net_revenue"))).alias("costed_d7_net_revenue"),
+    )
+    return sums.withColumns(
+        {"cpi": ratio("cost", "costed_installs"), "d7_roas": ratio("costed_d7_net_revenue", "cost")}
+    )
+
+
 CREATIVE_MEASURES: tuple[tuple[str, str], ...] = (
     ("cost", "max"),
     ("cohort_day_0", "sum"),
@@ -337,8 +373,6 @@ def number_in_order(df: DataFrame, keys: Sequence[str], name: str = "position")
     count of rows in earlier partitions plus its place in its own partition.
     The sorted rows are checkpointed so both passes see the same partitions.
     """
-    from pyspark.sql import Window
-
     order = [F.col(k).asc_nulls_first() for k in keys]
     ranked = (
         df.orderBy(*order)

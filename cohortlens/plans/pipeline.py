@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_CONFIG, ReportConfig
 from cohortlens.operators.conform import conform_cohorts, conform_spend, excluded_cohorts
+from cohortlens.operators.decisions import decide_cohorts
 from cohortlens.operators.joins import match_cohorts_to_spend
 from cohortlens.operators.measures import add_decisions, add_measures
 from cohortlens.operators.reports import (
@@ -35,10 +36,16 @@ from cohortlens.sources.exports import ExportLocations, RawExports, read_exports
 
 @dataclass
 class ReportPipeline:
-    """Stages of the weekly report over one set of raw exports."""
+    """Stages of the weekly report over one set of raw exports.
+
+    ``by`` names columns that the cohort and spend rows have in common besides
+    the exports' own, such as the run a row was seen by. Rows match and add up
+    only within equal values of them, so one plan yields a report for each.
+    """
 
     raw: RawExports
     cfg: ReportConfig = DEFAULT_CONFIG
+    by: tuple[str, ...] = ()
 
     @classmethod
     def from_locations(
@@ -59,11 +66,11 @@ class ReportPipeline:
 
     @cached_property
     def cohorts(self) -> DataFrame:
-        return conform_cohorts(self.raw.cohorts, self.cfg)
+        return conform_cohorts(self.raw.cohorts, self.cfg, self.by)
 
     @cached_property
     def spend(self) -> DataFrame:
-        return conform_spend(self.raw.spend, self.raw.countries, self.cfg)
+        return conform_spend(self.raw.spend, self.raw.countries, self.cfg, self.by)
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -83,9 +90,14 @@ class ReportPipeline:
         """Conformed cohort rows with their milestone measures, before matching."""
         return add_measures(self.cohorts, self.cfg)
 
+    @cached_property
+    def decided_cohorts(self) -> DataFrame:
+        """Every conformed cohort row once, with its decisions against all spend it matches."""
+        return decide_cohorts(self.cohorts, self.spend, self.cfg, self.by)
+
     @cached_property
     def campaign_report(self) -> DataFrame:
-        return campaign_report(self.measured_cohorts, self.spend)
+        return campaign_report(self.measured_cohorts, self.spend, self.by)
 
     @cached_property
     def publisher_report(self) -> DataFrame:

@@ -11,11 +11,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, VUNGLE, ReportConfig
-from cohortlens.operators import analytics, approx, audit, current, models, reports
+from cohortlens.operators import (
+    analytics,
+    approx,
+    as_of,
+    audit,
+    completeness,
+    current,
+    decisions,
+    models,
+    reports,
+)
 from cohortlens.operators.conform import CONFORMED_COHORT_COLUMNS
 from cohortlens.operators.joins import JOINED_COLUMNS
 from cohortlens.operators.measures import DECISION_COLUMNS, MEASURE_COLUMNS
-from cohortlens.plans import weekly
+from cohortlens.plans import backfill, history, weekly
 from cohortlens.plans.pipeline import ReportPipeline
 from cohortlens.session import new_work_dir
 from cohortlens.sources import validate
@@ -225,11 +235,13 @@ def top_publishers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infinite_arpu_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.infinite_arpu_rows(pipeline(spark, folder).measured)
+    p = pipeline(spark, folder)
+    return analytics.infinite_arpu_rows(p.measured_cohorts, p.spend)
 
 
 def unmatched_cohort_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.unmatched_cohort_cells(pipeline(spark, folder).measured)
+    p = pipeline(spark, folder)
+    return analytics.unmatched_cohort_cells(p.measured_cohorts, p.spend)
 
 
 def unmatched_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +270,8 @@ def pause_changes_by_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payback_day(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.payback_day(pipeline(spark, folder).matched)
+    p = pipeline(spark, folder)
+    return analytics.payback_day(p.cohorts, p.spend)
 
 
 # --- conformed cohort rows ---------------------------------------------------
@@ -391,6 +404,15 @@ def _valid_spend(spark: SparkSession, folder: str) -> DataFrame:
     return validate.valid_spend_rows(pipeline(spark, folder).raw.spend)
 
 
+def _current_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_cohorts(_valid_cohorts(spark, folder))
+
+
+def _latest(spark: SparkSession, folder: str) -> ReportPipeline:
+    """The report's stages over the current rows of the exports."""
+    return weekly.latest_pipeline(spark, ExportLocations.in_folder(folder))
+
+
 def cohort_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the platform exports, batch by batch, into a current cohort table."""
     return weekly.upsert_cohort_exports(spark, ExportLocations.in_folder(folder))
@@ -403,9 +425,7 @@ def spend_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_report_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign report over the current cohort and spend tables."""
-    return weekly.latest_pipeline(spark, ExportLocations.in_folder(folder)).campaign_report.select(
-        *ALL_CHANNELS_COLUMNS
-    )
+    return _latest(spark, folder).campaign_report.select(*ALL_CHANNELS_COLUMNS)
 
 
 def late_cohort_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,11 +441,16 @@ def refund_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_consistency_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return current.cohort_consistency_violations(current.current_cohorts(_valid_cohorts(spark, folder)))
+    """Check the current cohort table and store the violations; returns the validation table."""
+    table = history.violations_table(spark, new_work_dir(spark, "cohort-violations"))
+    return history.record_violations(_current_cohorts(spark, folder), table)
 
 
 def tracker_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
-    return current.tracker_dimension_history(pipeline(spark, folder).raw.cohorts)
+    """Merge the exports into a history of tracker attributes; returns the history."""
+    kept = history.TrackerHistory(spark, new_work_dir(spark, "tracker-history"))
+    kept.merge(pipeline(spark, folder).raw.cohorts)
+    return kept.read()
 
 
 def spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,6 +461,45 @@ def spend_share_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return current.spend_share_by_week(current.current_spend(_valid_spend(spark, folder)))
 
 
+# --- over current rows: what changed, and what became of it --------------------
+
+
+def weekly_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every weekly report as its readers saw it; returns the published reports."""
+    root = new_work_dir(spark, "weekly-reports")
+    return backfill.backfill_weekly_reports(spark, pipeline(spark, folder).raw, root)
+
+
+def weekly_decision_changes(
+    spark: SparkSession,
+    folder: str,
+    earlier_run: str = "2018-07-22 00:00",
+    later_run: str = "2018-07-29 00:00",
+) -> DataFrame:
+    """Cohorts whose bucket changed between two runs (UTC)."""
+    return backfill.weekly_decision_changes(pipeline(spark, folder).raw, earlier_run, later_run)
+
+
+def report_revision_bridge(spark: SparkSession, folder: str, published_at: str = "2018-07-22 00:00") -> DataFrame:
+    """Published, added, restated and current figures per date and network."""
+    return as_of.report_revision_bridge(_valid_cohorts(spark, folder), _valid_spend(spark, folder), published_at)
+
+
+def incomplete_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohorts that lack a daily row of their first week, with the revenue this hides."""
+    return completeness.incomplete_cohorts(_current_cohorts(spark, folder))
+
+
+def publisher_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost split over publishers by installs, and their day-7 return."""
+    return reports.publisher_return(_latest(spark, folder).publisher_report)
+
+
+def installs_after_pause(spark: SparkSession, folder: str) -> DataFrame:
+    """What paused publishers still brought after the day their pause was called for."""
+    return decisions.installs_after_pause(_latest(spark, folder).decided_cohorts)
+
+
 # --- jobs ---------------------------------------------------------------------
 
 
@@ -538,4 +602,6 @@ def d30_revenue_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return models.campaign_clusters(pipeline(spark, folder).cohorts)
+    """Campaigns grouped by their retention, revenue and cost per install."""
+    p = pipeline(spark, folder)
+    return models.campaign_clusters(p.cohorts, p.spend)

@@ -729,9 +729,7 @@ JOIN names n ON n.country_name IS NOT DISTINCT FROM m.country_name WHERE n.codes
 UNION ALL SELECT m.country_name, m.country_code, 'code_shared' FROM m
 JOIN codes c ON c.country_code = m.country_code WHERE c.names > 1"""
 
-LATEST_PIPELINE_CTE = MEASURED_CTE.replace(
-    KEPT_COHORTS_CTE,
-    LATEST_CTE + """,
+_KEPT_LATEST_CTE = LATEST_CTE + """,
 kept_cohorts AS (
     SELECT date, tracker, network, campaign, adgroup, creative, days_after_install, cohort_size,
            paying_users, sessions, revenue, revenue_total, time_spent, lifetime_value, country, os,
@@ -742,10 +740,25 @@ kept_cohorts AS (
         'Instagram Installs', 'Facebook Messenger Installs', 'Owned:Web', 'Owned:HBO',
         'Earned:Social', 'Google Organic Search', 'Adwords UAC Installs', 'Apple Search Ads',
         'Paid:Video:AppOnBoard')
-)""",
-).replace("FROM ad_spend s", "FROM latest_spend s").replace(
-    "try_strptime(s.date, '%Y-%m-%d')::DATE AS date", "s.date AS date"
-)
+)"""
+
+
+def _over_latest(cte: str) -> str:
+    """The same steps over the current tables instead of the raw exports."""
+    latest = cte.replace(KEPT_COHORTS_CTE, _KEPT_LATEST_CTE).replace("FROM ad_spend s", "FROM latest_spend s")
+    return latest.replace("try_strptime(s.date, '%Y-%m-%d')::DATE AS date", "s.date AS date")
+
+
+def as_of(sql: str, moment: str) -> str:
+    """The same statement over what had been exported before a moment (UTC)."""
+    for table in ("cohort_ios", "cohort_android", "ad_spend"):
+        seen = f"FROM (SELECT * FROM {table} WHERE exported_at < '{moment}+00'::TIMESTAMPTZ) AS {table}"
+        sql = sql.replace(f"FROM {table}\n", f"{seen}\n")
+    return sql
+
+
+LATEST_PIPELINE_CTE = _over_latest(MEASURED_CTE)
+DECIDED_LATEST_CTE = _over_latest(DECIDED_CTE)
 
 CAMPAIGN_REPORT_LATEST_SQL = "WITH " + LATEST_PIPELINE_CTE + """,
 campaign_agg AS (""" + _report_select("date, network, os, country, campaign_uni") + """
@@ -757,3 +770,111 @@ SELECT date, network, os, country, campaign_uni, cost, installs, d1_arpu, d3_arp
 FROM campaign_agg"""
 
 WEEKLY_VIDEO_REPORT_SQL = CAMPAIGN_REPORT_SQL
+
+# --- what readers saw earlier, and what became of decisions -----------------------
+
+_COHORT_BUCKETS = "WITH " + DECIDED_LATEST_CTE + """
+SELECT os, tracker, date, country, max(cohort_size) AS cohort_size,
+       CASE WHEN bool_or(bucket = 'Blacklist') THEN 'Blacklist'
+            WHEN bool_or(bucket = 'Greylist') THEN 'Greylist' ELSE 'RON' END AS bucket
+FROM decided WHERE tracker IS NOT NULL GROUP BY ALL"""
+
+WEEKLY_DECISION_CHANGES_SQL = (
+    "WITH earlier AS (" + as_of(_COHORT_BUCKETS, "2018-07-22 00:00") + "),\nlater AS ("
+    + as_of(_COHORT_BUCKETS, "2018-07-29 00:00") + """)
+SELECT e.os, e.tracker, e.date, e.country, e.bucket AS old_bucket, l.bucket AS new_bucket,
+       greatest(e.cohort_size, l.cohort_size) AS cohort_size
+FROM earlier e JOIN later l USING (os, tracker, date, country) WHERE e.bucket <> l.bucket"""
+)
+
+_FIGURES = "WITH " + CONFORMED_COHORTS_CTE.replace(KEPT_COHORTS_CTE, _KEPT_LATEST_CTE) + """,
+mapped AS (
+    SELECT *, CASE source WHEN 'Vungle' THEN 'Paid:Video:Vungle' WHEN 'Unity Ads' THEN 'Paid:Video:Unity'
+                          WHEN 'AdColony' THEN 'Paid:Video:AdColony'
+                          WHEN 'SupersonicAds' THEN 'Paid:Video:Supersonic'
+                          WHEN 'AppLovin' THEN 'Paid:Video:AppLovin'
+                          WHEN 'TapJoy' THEN 'Paid:Video:TapJoy' END AS network
+    FROM latest_spend
+)
+SELECT date, network, 'installs' AS measure, struct_pack(os, tracker, country, days_after_install)::VARCHAR AS cell,
+       CASE WHEN days_after_install = 0 THEN cohort_size ELSE 0 END::DOUBLE AS value
+FROM conformed_cohorts
+UNION ALL
+SELECT date, network, 'd7_net_revenue', struct_pack(os, tracker, country, days_after_install)::VARCHAR,
+       CASE WHEN days_after_install <= 7 THEN 0.7e0 * revenue ELSE 0 END
+FROM conformed_cohorts
+UNION ALL
+SELECT date, network, 'cost', struct_pack(source, os, country, campaign)::VARCHAR, coalesce(cost, 0)
+FROM mapped WHERE network IS NOT NULL"""
+
+_PUBLISHED_KEYS = as_of("WITH " + LATEST_CTE + """
+SELECT DISTINCT date, struct_pack(os, tracker, country := coalesce(country, '0'), days_after_install)::VARCHAR AS cell
+FROM latest_cohorts
+UNION SELECT DISTINCT date, struct_pack(source, os, country, campaign)::VARCHAR FROM latest_spend""", "2018-07-22 00:00")
+
+REPORT_REVISION_BRIDGE_SQL = (
+    "WITH before AS (" + as_of(_FIGURES, "2018-07-22 00:00") + "),\nafterwards AS (" + _FIGURES
+    + "),\nknown AS (" + _PUBLISHED_KEYS + """),
+parts AS (
+    SELECT date, network, measure, value AS published, 0 AS added, 0 AS current FROM before
+    UNION ALL
+    SELECT a.date, a.network, a.measure, 0, CASE WHEN k.cell IS NULL THEN a.value ELSE 0 END, a.value
+    FROM afterwards a LEFT JOIN known k ON a.date = k.date AND a.cell = k.cell
+)
+SELECT date, network, measure, round(sum(published), 4) AS published, round(sum(added), 4) AS added,
+       round(sum(current) - sum(published) - sum(added), 4) + 0 AS restated, round(sum(current), 4) AS current
+FROM parts GROUP BY date, network, measure"""
+)
+
+INCOMPLETE_COHORTS_SQL = "WITH " + LATEST_CTE + """,
+known AS (SELECT * FROM latest_cohorts WHERE country <> 'zz'),
+cohorts AS (SELECT os, tracker, date, country, max(days_after_install) AS max_age,
+                   list(days_after_install) AS ages,
+                   arg_max_null(revenue_total, days_after_install) FILTER (WHERE days_after_install <= 7) AS total,
+                   sum(coalesce(revenue, 0)) FILTER (WHERE days_after_install <= 7) AS revenue
+            FROM known GROUP BY os, tracker, date, country),
+gaps AS (SELECT *, list_filter(range(0, least(max_age, 7) + 1), lambda a: NOT list_contains(ages, a)) AS missing
+         FROM cohorts)
+SELECT os, tracker, date, country, max_age, len(missing) AS missing_ages, missing[1] AS first_missing_age,
+       round(total - revenue, 4) + 0 AS revenue_gap
+FROM gaps WHERE len(missing) > 0"""
+
+PUBLISHER_RETURN_SQL = "WITH " + _over_latest(PUBLISHER_REPORT_CTE) + """,
+split AS (
+    SELECT p.*, p.cost * CASE WHEN c.installs > 0 THEN p.cohort_day_0 / c.installs ELSE 1.0 / c.publishers END AS part
+    FROM publisher_report p
+    JOIN (SELECT date, network, os, country, campaign_uni, sum(cohort_day_0) AS installs, count(*) AS publishers
+          FROM publisher_report GROUP BY ALL) c USING (date, network, os, country, campaign_uni)
+),
+sums AS (
+    SELECT network, os, adgroup, sum(cohort_day_0)::BIGINT AS installs, sum(d7_net_revenue) AS d7_net_revenue,
+           sum(part) AS cost, (sum(cohort_day_0) FILTER (WHERE cost IS NOT NULL))::BIGINT AS costed_installs,
+           sum(d7_net_revenue) FILTER (WHERE cost IS NOT NULL) AS costed_d7_net_revenue
+    FROM split GROUP BY network, os, adgroup
+)
+SELECT *, """ + _ratio("cost", "costed_installs") + """ AS cpi,
+       """ + _ratio("costed_d7_net_revenue", "cost") + """ AS d7_roas
+FROM sums"""
+
+_COUNTED_ONCE_CTE = "WITH " + DECIDED_LATEST_CTE + """,
+once AS (
+    SELECT network, os, country, campaign_uni, any_value(adgroup) AS adgroup, tracker, date, days_after_install,
+           max(cohort_size) AS cohort_size, max(revenue) AS revenue, max(revenue_total) AS revenue_total,
+           bool_or(bucket = 'Blacklist') AS paused,
+           max(CASE WHEN abs(spend_cpi) <> 'inf'::DOUBLE THEN spend_cpi END) AS finite_cpi
+    FROM decided WHERE tracker IS NOT NULL AND date IS NOT NULL
+    GROUP BY network, os, country, campaign_uni, tracker, date, days_after_install
+)"""
+
+INSTALLS_AFTER_PAUSE_SQL = _COUNTED_ONCE_CTE + """,
+pauses AS (
+    SELECT network, os, country, campaign_uni, adgroup, min(date + days_after_install::INTEGER) AS paused_on
+    FROM once WHERE paused GROUP BY ALL
+)
+SELECT network, os, country, campaign_uni, adgroup, paused_on,
+       coalesce(sum(cohort_size) FILTER (WHERE days_after_install = 0 AND date <= paused_on), 0)::BIGINT AS installs_before,
+       coalesce(sum(cohort_size) FILTER (WHERE days_after_install = 0 AND date > paused_on), 0)::BIGINT AS installs_after,
+       coalesce(0.7e0 * sum(revenue) FILTER (WHERE days_after_install <= 7 AND date > paused_on), 0) AS d7_net_revenue_after,
+       max(date) FILTER (WHERE days_after_install = 0 AND cohort_size > 0) AS last_install_date
+FROM once JOIN pauses USING (network, os, country, campaign_uni, adgroup)
+GROUP BY ALL"""

@@ -8,6 +8,7 @@ operators.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from cohortlens.operators.current import (
     COHORT_CURRENT_COLUMNS,
     SPEND_CURRENT_COLUMNS,
     SPEND_KEY,
+    current_cohorts,
+    current_spend,
 )
 from cohortlens.operators.reports import CAMPAIGN_REPORT_COLUMNS, PUBLISHER_REPORT_COLUMNS
 from cohortlens.plans.pipeline import ReportPipeline
@@ -28,7 +31,6 @@ from cohortlens.sources.exports import (
     ExportLocations,
     RawExports,
     read_cohort_export,
-    read_country_map,
     read_spend_export,
     union_platforms,
 )
@@ -107,13 +109,20 @@ def publish_weekly_report(
     return paths
 
 
-def read_published(spark: SparkSession, path: str, columns, format: str = "parquet", like: DataFrame | None = None) -> DataFrame:
+def read_published(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    format: str = "parquet",
+    like: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """Read a published output back with its columns in published order.
 
-    An output without rows has no file to tell its schema; ``like`` gives it then.
+    An output without rows has no file to tell its schema; only then is
+    ``like`` called for a table that has it.
     """
     if like is not None and not any("=" in name or name.startswith("part-") for name in list_children(spark, path)):
-        return spark.createDataFrame([], like.schema).select(*columns)
+        return spark.createDataFrame([], like().schema).select(*columns)
     reader = spark.read.format(format)
     if format == "csv":
         reader = reader.options(**CSV_TEXT_OPTIONS).option("inferSchema", "true")
@@ -128,8 +137,12 @@ def weekly_video_report(
 ) -> DataFrame:
     """The whole weekly job; returns the published campaign report."""
     paths = publish_weekly_report(spark, locations, output_root, cfg)
-    like = ReportPipeline.from_locations(spark, locations, cfg).campaign_report
-    return read_published(spark, paths[CAMPAIGN_OUTPUT], CAMPAIGN_REPORT_COLUMNS, like=like)
+    return read_published(
+        spark,
+        paths[CAMPAIGN_OUTPUT],
+        CAMPAIGN_REPORT_COLUMNS,
+        like=lambda: ReportPipeline.from_locations(spark, locations, cfg).campaign_report,
+    )
 
 
 def report_publish(
@@ -146,7 +159,11 @@ def report_publish(
         DATES_OUTPUT: ("date_start", "date_end"),
     }
     pipe = ReportPipeline.from_locations(spark, locations, cfg)
-    like = {CAMPAIGN_OUTPUT: pipe.campaign_report, PUBLISHER_OUTPUT: pipe.publisher_report, DATES_OUTPUT: pipe.date_range}
+    like = {
+        CAMPAIGN_OUTPUT: lambda: pipe.campaign_report,
+        PUBLISHER_OUTPUT: lambda: pipe.publisher_report,
+        DATES_OUTPUT: lambda: pipe.date_range,
+    }
     counts = None
     for name, path in paths.items():
         part = read_published(spark, path, columns[name], like=like[name]).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -159,7 +176,7 @@ def report_publish(
 # --- period reports ----------------------------------------------------------
 
 
-def _date_text_in(start: str, end: str) -> F.Column:
+def date_text_in(start: str, end: str) -> F.Column:
     """Text prefilter: yyyy-MM-dd text of a date in [start, end] sorts between them.
 
     The parser accepts only exact yyyy-MM-dd text, so the filter keeps every
@@ -185,8 +202,8 @@ def campaign_report_for_period(
     pipe = ReportPipeline.from_locations(spark, locations, cfg)
     in_period = (F.col("date") >= F.lit(start).cast("date")) & (F.col("date") <= F.lit(end).cast("date"))
     raw = RawExports(
-        cohorts=pipe.raw.cohorts.where(_date_text_in(start, end)),
-        spend=pipe.raw.spend.where(_date_text_in(start, end)),
+        cohorts=pipe.raw.cohorts.where(date_text_in(start, end)),
+        spend=pipe.raw.spend.where(date_text_in(start, end)),
         countries=pipe.raw.countries,
     )
     period = ReportPipeline(raw, cfg)
@@ -250,23 +267,23 @@ def upsert_spend_export(
 
 
 def latest_pipeline_from_tables(
-    current_cohorts: DataFrame,
-    current_spend: DataFrame,
+    cohorts: DataFrame,
+    spend: DataFrame,
     countries: DataFrame,
     cfg: ReportConfig = DEFAULT_CONFIG,
 ) -> ReportPipeline:
     """The report pipeline over current tables instead of raw exports."""
-    return ReportPipeline(RawExports(current_cohorts, current_spend, countries), cfg)
+    return ReportPipeline(RawExports(cohorts, spend, countries), cfg)
 
 
 def latest_pipeline(
     spark: SparkSession, locations: ExportLocations, cfg: ReportConfig = DEFAULT_CONFIG
 ) -> ReportPipeline:
-    """Report pipeline over freshly merged current cohort and spend tables."""
-    cohorts = upsert_cohort_exports(spark, locations)
-    spend = upsert_spend_export(spark, locations)
-    countries = read_country_map(spark, locations.country_map, locations.format)
-    return latest_pipeline_from_tables(cohorts, spend, countries, cfg)
+    """Report pipeline over the current rows of the exports, found on the way; nothing is stored."""
+    raw = ReportPipeline.from_locations(spark, locations, cfg).raw
+    cohorts = current_cohorts(validate.valid_cohort_rows(raw.cohorts))
+    spend = current_spend(validate.valid_spend_rows(raw.spend))
+    return latest_pipeline_from_tables(cohorts, spend, raw.countries, cfg)
 
 
 # --- incremental refresh -----------------------------------------------------

@@ -102,13 +102,17 @@ def snake_case(header: str) -> str:
 
 @dataclass(frozen=True)
 class ExportLocations:
-    """Where the four exports of one reporting period are stored."""
+    """Where the four exports of one reporting period are stored.
+
+    ``multi_line`` is for CSV exports whose quoted cells hold line breaks.
+    """
 
     cohort_ios: str
     cohort_android: str
     ad_spend: str
     country_map: str
     format: str = "parquet"
+    multi_line: bool = False
 
     @classmethod
     def in_folder(cls, folder: str, format: str = "parquet") -> "ExportLocations":
@@ -154,16 +158,19 @@ def read_csv_export(
     path: str,
     renames: dict[str, str] | None = None,
     na_values: Sequence[str] = DEFAULT_NA_VALUES,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a CSV export with a header row, every cell as text.
 
     Headers are turned into snake_case names; cells in ``na_values`` become
-    null; nothing is trimmed. Types are applied afterwards by name.
+    null; nothing is trimmed. Types are applied afterwards by name. A large
+    file is split over several tasks, which needs every row on one line;
+    ``multi_line`` also reads line breaks inside quotes, by one task per file.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -176,22 +183,30 @@ def read_csv_export(
     return _na_to_null(renamed, na_values)
 
 
-def _read(spark: SparkSession, path: str, format: str, renames: dict[str, str] | None = None) -> DataFrame:
+def _read(
+    spark: SparkSession,
+    path: str,
+    format: str,
+    renames: dict[str, str] | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
     if format == "csv":
-        return read_csv_export(spark, path, renames)
+        return read_csv_export(spark, path, renames, multi_line=multi_line)
     return spark.read.format(format).load(path)
 
 
-def read_cohort_export(spark: SparkSession, path: str, os: str, format: str = "parquet") -> DataFrame:
+def read_cohort_export(
+    spark: SparkSession, path: str, os: str, format: str = "parquet", multi_line: bool = False
+) -> DataFrame:
     """One platform's cohort export, typed, tagged with its platform in ``os``."""
-    df = bind_by_name(_read(spark, path, format), COHORT_EXPORT_SCHEMA)
+    df = bind_by_name(_read(spark, path, format, multi_line=multi_line), COHORT_EXPORT_SCHEMA)
     return df.withColumn("os", F.lit(os))
 
 
 def read_cohort_exports(spark: SparkSession, locations: ExportLocations) -> DataFrame:
     """Both platforms' cohort exports as one table (UNION ALL by column name)."""
-    ios = read_cohort_export(spark, locations.cohort_ios, IOS, locations.format)
-    android = read_cohort_export(spark, locations.cohort_android, ANDROID, locations.format)
+    ios = read_cohort_export(spark, locations.cohort_ios, IOS, locations.format, locations.multi_line)
+    android = read_cohort_export(spark, locations.cohort_android, ANDROID, locations.format, locations.multi_line)
     return union_platforms(ios, android)
 
 
@@ -203,9 +218,11 @@ def union_platforms(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def read_spend_export(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+def read_spend_export(
+    spark: SparkSession, path: str, format: str = "parquet", multi_line: bool = False
+) -> DataFrame:
     """The spend export, typed; date stays text until it is validated."""
-    return bind_by_name(_read(spark, path, format), SPEND_EXPORT_SCHEMA)
+    return bind_by_name(_read(spark, path, format, multi_line=multi_line), SPEND_EXPORT_SCHEMA)
 
 
 def read_country_map(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
@@ -226,6 +243,6 @@ class RawExports:
 def read_exports(spark: SparkSession, locations: ExportLocations) -> RawExports:
     return RawExports(
         cohorts=read_cohort_exports(spark, locations),
-        spend=read_spend_export(spark, locations.ad_spend, locations.format),
+        spend=read_spend_export(spark, locations.ad_spend, locations.format, locations.multi_line),
         countries=read_country_map(spark, locations.country_map, locations.format),
     )

@@ -55,24 +55,32 @@ def replace_output(
 ) -> None:
     """Write ``df`` as the whole content of ``path``, replacing what was there.
 
-    The data lands in ``_staging_<name>`` next to the target first; only a
-    finished write is moved to the published name.
+    The data lands in a staging folder next to the target first; only a
+    finished write is moved to the published name. What was published before
+    is kept in its subfolder ``_replaced``, which Spark's readers pass over.
     """
-    spark = df.sparkSession
     parent, name = path.rstrip("/").rsplit("/", 1)
-    staging = f"{parent}/_staging_{name}"
-    writer = df.write.mode("overwrite").format(format)
+    attempt = uuid.uuid4().hex
+    staging = f"{parent}/_staging_{name}_{attempt}"
+    writer = df.write.format(format)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
+    spark = df.sparkSession
     fs, target = _jvm_path(spark, path)
-    _, staged = _jvm_path(spark, staging)
+    moves = []
     if fs.exists(target):
-        fs.delete(target, True)
-    if not fs.rename(staged, target):
-        raise OSError(f"could not move {staging} to {path}")
+        earlier = f"{staging}/_replaced"
+        if path_exists(spark, f"{path}/_replaced"):
+            moves.append((f"{path}/_replaced", earlier))
+        else:
+            fs.mkdirs(_jvm_path(spark, earlier)[1])
+        moves.append((path, f"{earlier}/{attempt}"))
+    for source, destination in [*moves, (staging, path)]:
+        if not fs.rename(_jvm_path(spark, source)[1], _jvm_path(spark, destination)[1]):
+            raise OSError(f"could not move {source} to {destination}")
 
 
 class VersionedTable:
@@ -113,21 +121,31 @@ class VersionedTable:
 
 
 class CurrentTable:
-    """A table kept by ``date`` and changed one batch of dates at a time.
+    """A table kept by a date column and changed one batch of dates at a time.
 
     A change writes the rows of the dates it touches to a folder of its own
     and then publishes a manifest, which names the folder of every date. No
     file is ever overwritten: a reader sees the table before or after a
     change, and a job that stops in between leaves it as it was. Folders of
     other dates are neither read nor written.
+
+    A long-running job, such as a stream, doesn't pile up replaced rows: a
+    folder that this object wrote is removed once two changes have been
+    published since it was current, so that rows read before the latest change
+    stay readable. Folders of earlier runs are never removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], by: str = "date"
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
         self.columns = tuple(columns)
+        self.by = by
         self.manifest = VersionedTable(spark, f"{self.path}/manifest")
+        self._written: set[str] = set()
+        self._replaced: list[str] = []
 
     def exists(self) -> bool:
         """True once a batch has been applied, even one without rows."""
@@ -147,19 +165,29 @@ class CurrentTable:
             return self.spark.createDataFrame([], schema).select(*self.columns)
         return self.spark.read.schema(schema).parquet(*paths).select(*self.columns)
 
-    def replace(self, rows: DataFrame, dates: Collection[dt.date]) -> None:
-        """Make ``rows`` all that the table has of ``dates``; a date without rows disappears."""
+    def replace(self, rows: DataFrame, dates: Collection[dt.date] | None = None) -> None:
+        """Make ``rows`` all that the table has of ``dates``, or of all dates; one without rows disappears."""
         folders, _ = self._published() if self.exists() else ({}, None)
         rows = rows.select(*self.columns)
         folder = f"data/{uuid.uuid4().hex}"
-        stored = rows.withColumn(STORED_DATE, F.col("date")).hint("rebalance", STORED_DATE)
+        stored = rows.withColumn(STORED_DATE, F.col(self.by)).hint("rebalance", STORED_DATE)
         stored.write.partitionBy(STORED_DATE).parquet(f"{self.path}/{folder}")
-        kept = {date: old for date, old in folders.items() if date not in dates}
+        kept = {date: old for date, old in folders.items() if dates is not None and date not in dates}
         for name in list_children(self.spark, f"{self.path}/{folder}"):
             if name.startswith(f"{STORED_DATE}="):
                 kept[dt.date.fromisoformat(name.split("=", 1)[1])] = f"{folder}/{name}"
         entries = [(None, rows.schema.json()), *sorted(kept.items())]
         self.manifest.write_next(self.spark.createDataFrame(entries, "date date, folder string").coalesce(1))
+        self._remove_replaced(set(folders.values()) - set(kept.values()))
+        self._written |= {f for f in kept.values() if f.startswith(f"{folder}/")}
+
+    def _remove_replaced(self, replaced: set[str]) -> None:
+        """Remove what the change before the latest replaced, if this object wrote it."""
+        for folder in self._replaced:
+            fs, path = _jvm_path(self.spark, f"{self.path}/{folder}")
+            fs.delete(path, True)
+        self._replaced = sorted(replaced & self._written)
+        self._written -= replaced
 
     def merge(self, batch: DataFrame) -> None:
         """Add a batch, keeping the latest row per key (see ``latest_per_key``).
@@ -169,8 +197,8 @@ class CurrentTable:
         """
         from cohortlens.operators.current import latest_per_key
 
-        rows = batch.select(*self.columns).where(F.col("date").isNotNull())
-        dates = distinct_dates(rows)
+        rows = batch.select(*self.columns).where(F.col(self.by).isNotNull())
+        dates = distinct_dates(rows, self.by)
         if self.exists():
             if not dates:
                 return
@@ -178,6 +206,6 @@ class CurrentTable:
         self.replace(latest_per_key(rows, self.keys), dates)
 
 
-def distinct_dates(rows: DataFrame) -> set[dt.date]:
+def distinct_dates(rows: DataFrame, column: str = "date") -> set[dt.date]:
     """The dates that some rows have: one value per day, however many rows there are."""
-    return {r.date for r in rows.select("date").where(F.col("date").isNotNull()).distinct().collect()}
+    return {r[0] for r in rows.select(column).where(F.col(column).isNotNull()).distinct().collect()}

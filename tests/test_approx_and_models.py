@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import is_finite
+from cohortlens.operators import models
 from cohortlens.plans import queries as q
 
 
@@ -104,7 +105,7 @@ def test_payer_model_beats_base_rate_on_holdout(spark, sf_medium):
     assert len(rows) > 100
     accuracy = sum(r.label == r.prediction for r in rows) / len(rows)
     base = max(sum(r.label for r in rows), sum(1 - r.label for r in rows)) / len(rows)
-    assert accuracy >= base
+    assert accuracy > base
 
 
 def test_d30_model_beats_mean_on_holdout(spark, sf_medium):
@@ -122,3 +123,21 @@ def test_campaign_clusters_cover_every_campaign(spark, sf_small):
     curves = q.pipeline(spark, sf_small).cohorts.select("network", "campaign_uni").distinct()
     assert clusters.count() == curves.count()
     assert clusters.where(F.col("cluster").isNull()).count() == 0
+
+
+def test_campaign_clusters_tell_good_from_bad_and_young_from_dead(spark):
+    """Made-up campaigns: good ones keep half their users, bad ones none; some are only a day old."""
+    rows = [
+        ("n", f"{kind}{i}{'y' if young else ''}", day, 100, (50 if kind == "good" else 1) + i, (80.0 if kind == "good" else 1.0) + i)
+        for kind in ("good", "bad") for i in range(6) for young in (False, True) for day in ((1,) if young else (1, 3, 7, 14, 30))
+    ]
+    cohorts = spark.createDataFrame(
+        rows, "network string, campaign_uni string, days_after_install long, cohort_size long, retained_users long, revenue_total double"
+    )
+    spend = spark.createDataFrame([], "network string, campaign_uni string, cost double, installs long")
+    found = models.campaign_clusters(cohorts, spend, k=3).collect()
+    grown = {r.campaign_uni: r.cluster for r in found if not r.campaign_uni.endswith("y")}
+    good, bad = ({c for n, c in grown.items() if n.startswith(kind)} for kind in ("good", "bad"))
+    assert len(good) == len(bad) == 1 and good != bad
+    young = {r.campaign_uni: r for r in found if r.campaign_uni.endswith("y")}
+    assert young["good0y"].retention_d30 is None and young["good0y"].cluster not in bad

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import weekly
 from cohortlens.plans.pipeline import ReportPipeline
-from cohortlens.sources.exports import ExportLocations
+from cohortlens.sources.exports import ExportLocations, read_spend_export
 
 HEADER = (
     "Date,Tracker,Network,Campaign,Adgroup,Creative,Days after Install,Cohort Size,Paying Users,"
@@ -121,3 +121,24 @@ def test_date_range_and_published_outputs(spark, golden, scratch):
     campaign = spark.read.parquet(paths[weekly.CAMPAIGN_OUTPUT])
     assert campaign.count() == 3
     assert campaign.where(F.col("campaign_uni") == "Game of Thrones: Conquest Android beta").count() == 1
+
+
+def test_a_large_csv_export_is_read_by_several_tasks(spark, scratch):
+    header, row = SPEND.splitlines()[:2]
+    with open(f"{scratch}/big.csv", "w") as f:
+        f.write("\n".join([header, *[row] * 40_000]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    try:
+        rows = read_spend_export(spark, f"{scratch}/big.csv", "csv")
+        assert rows.rdd.getNumPartitions() > 3 and rows.count() == 40_000
+        assert read_spend_export(spark, f"{scratch}/big.csv", "csv", multi_line=True).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_line_breaks_inside_quotes_need_multi_line(spark, scratch):
+    with open(f"{scratch}/quoted.csv", "w") as f:
+        f.write('Campaign,Cost\n"two\nlines",3\n')
+    (row,) = read_spend_export(spark, f"{scratch}/quoted.csv", "csv", multi_line=True).collect()
+    assert (row.campaign, row.cost) == ("two\nlines", 3.0)

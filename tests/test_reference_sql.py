@@ -75,6 +75,11 @@ CASES = {
     "country_map_check": ref.COUNTRY_MAP_CHECK_SQL,
     "campaign_report_latest": ref.CAMPAIGN_REPORT_LATEST_SQL,
     "weekly_video_report": ref.WEEKLY_VIDEO_REPORT_SQL,
+    "weekly_decision_changes": ref.WEEKLY_DECISION_CHANGES_SQL,
+    "report_revision_bridge": ref.REPORT_REVISION_BRIDGE_SQL,
+    "incomplete_cohorts": ref.INCOMPLETE_COHORTS_SQL,
+    "publisher_return": ref.PUBLISHER_RETURN_SQL,
+    "installs_after_pause": ref.INSTALLS_AFTER_PAUSE_SQL,
 }
 
 
