@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, language_id, mixing, partenum, phrase_automata, spot_signatures, suffix_array, toxicity, url_filter, vector_search
+from cohortlens.llm import byte_bpe, collocations, language_id, mixing, partenum, phrase_automata, simhash, spot_signatures, suffix_array, toxicity, url_filter, vector_search
 from cohortlens.llm.common import table
 
 #: The vocabulary used by the token jobs, a file of the tokenizer folder.
@@ -36,6 +36,18 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return spot_signatures.against_next(table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near copies: at most 3 differing bits."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("row.doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def leading_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document gives to a mix of the sources by weights 1, 2, 3, repeating."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")

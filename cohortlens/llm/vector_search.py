@@ -98,7 +98,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     spread = lambda parts: F.pmod(F.xxhash64("row_id"), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     queries = rows.where("is_query").select("vec_id", "vector", "row_id", spread(across).alias("q"), every(down).alias("c"))
-    candidates = rows.select("vec_id", "vector", "row_id", spread(down).alias("c"), every(across).alias("q"))
+    # Metadata sets the candidates' columns apart from the queries', of the same table: else
+    # columns that the result's reader doesn't ask for are pruned on one side alone.
+    apart = [F.col(c).alias(c, metadata={"side": "candidates"}) for c in ("vec_id", "vector", "row_id")]
+    candidates = rows.select(*apart, spread(down).alias("c"), every(across).alias("q"))
     found = (
         queries.groupBy("q", "c")
         .cogroup(candidates.groupBy("q", "c"))

@@ -36,6 +36,13 @@ def test_large_numbers_stay_exact(spark):
     assert sorted(map(tuple, got.collect())) == brute(rows, 5)
 
 
+def test_counts_and_single_columns(spark):
+    rows = [(i, [i, 1]) for i in range(12)]
+    got = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 10 == 0)
+    assert got.count() == 10
+    assert sorted(r[0] for r in got.select("score").collect()) == sorted(r[3] for r in brute(rows, 5))
+
+
 def test_quantized_and_empty(spark):
     rows = [([0.5, -0.001],), ([float("nan")],), ([1.0, None],), ([float("inf")],), (None,), ([],)]
     out = spark.createDataFrame(rows, "v array<float>").select(vector_search.quantized(F.col("v"), 256)).collect()
