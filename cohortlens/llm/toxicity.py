@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.common import stored
 from cohortlens.llm.tokens import NOT_ALNUM, slices, word_hashes, words_of
 
 
@@ -104,11 +105,15 @@ def fit(text: np.ndarray, feature: np.ndarray, grade: np.ndarray, weight: np.nda
     return weights, thresholds
 
 
-def telling(text: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which features more toxic texts have than chance explains: three texts and four
-    standard deviations above what their number of texts lets expect, however rare they are."""
-    yes, held, share = np.bincount(feature, toxic[text]), np.bincount(feature), toxic.mean() if len(toxic) else 0
-    return yes > held * share + 3 + 4 * np.sqrt(held * share * (1 - share))
+def telling(features: DataFrame, texts: int, toxic: int) -> DataFrame:
+    """Which of the features (feature, held, yes) more toxic texts have than chance explains.
+
+    `held` texts have a feature, `yes` of them toxic: three texts and four standard deviations
+    more than `held` lets expect, however rare the feature is.
+    """
+    share = toxic / max(texts, 1)
+    expected = F.col("held") * share + 3 + 4 * F.sqrt(F.col("held") * share * (1 - share))
+    return features.where(F.col("yes") > expected).select("feature")
 
 
 def graded(text: np.ndarray, kind: np.ndarray, toxic: np.ndarray, steps: tuple[int, ...]) -> np.ndarray:
@@ -119,13 +124,10 @@ def graded(text: np.ndarray, kind: np.ndarray, toxic: np.ndarray, steps: tuple[i
 
 
 def learn(rows: list[tuple[int, np.ndarray]], shares: tuple[float, float], steps: tuple[int, ...], penalty: float, iterations: int) -> Model:
-    """A model from texts as (toxic, features); `shares` says which part of all clean and toxic ones they are."""
+    """A model from texts as (toxic, telling features); `shares` says which part of all clean and toxic ones they are."""
     toxic = np.array([t for t, _ in rows], dtype=int)
     text = np.repeat(np.arange(len(rows)), [len(f) for _, f in rows])
     features, feature = np.unique(np.concatenate([*(f for _, f in rows), np.zeros(0, np.uint64)]), return_inverse=True)
-    tells = telling(text, feature, toxic)[feature]
-    features, feature = np.unique(features[feature[tells]], return_inverse=True)
-    text = text[tells]
     grade = graded(text, (features[feature] & _KIND) >> _AGAIN, toxic, steps)
     weight = np.where(toxic > 0, 1.0, shares[1] / shares[0])
     return Model(features, *fit(text, feature, grade, weight, penalty, iterations))
@@ -149,16 +151,28 @@ def train(
     shares = tuple(min(1.0, most[t] / counts.get(t, 1)) for t in (0, 1))
     sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(few[0].union(few[1])), "doc_id")  # at most most_labels rows
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<long>")
+    def held(texts: pd.Series) -> pd.Series:
         whole, out = pa.array(texts, pa.string()), []
         for start, end in slices(whole):
             feature, text = _features(whole.slice(start, end - start))
-            out += [f.tobytes() for f in np.split(feature, np.searchsorted(text, np.arange(1, end - start)))]
+            out += np.split(feature.view(np.int64), np.searchsorted(text, np.arange(1, end - start)))
         return pd.Series(out, dtype=object)
 
-    rows = sorted({(r.toxic, r.features) for r in sample.select("toxic", packed("text").alias("features")).collect()})
-    return learn([(t, np.frombuffer(f, dtype=np.uint64)) for t, f in rows], shares, steps, penalty, iterations)
+    # Whole texts have many features; all but the telling ones stay in Spark.
+    texts = stored(sample.select("toxic", held("text").alias("features")).distinct(), "labelled-features")
+    n = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    each = texts.select("toxic", F.explode("features").alias("feature"))
+    found = telling(each.groupBy("feature").agg(F.count("*").alias("held"), F.sum("toxic").alias("yes")), *n)
+    among = np.sort(np.array([r[0] for r in found.collect()], dtype=np.int64))
+
+    @F.pandas_udf("array<long>")
+    def kept(features: pd.Series) -> pd.Series:
+        return pd.Series([f[np.isin(f, among)] for f in features], dtype=object)
+
+    few = texts.select("toxic", kept("features").alias("features"))
+    rows = sorted((r.toxic, r.features) for r in few.toLocalIterator())
+    return learn([(t, np.array(f, dtype=np.int64).view(np.uint64)) for t, f in rows], shares, steps, penalty, iterations)
 
 
 def score(docs: DataFrame, model: Model, reject_at: float = 0.3) -> DataFrame:
@@ -168,7 +182,8 @@ def score(docs: DataFrame, model: Model, reject_at: float = 0.3) -> DataFrame:
     ``severity`` (expected grade), ``grade`` (the highest that is more likely than
     not reached) and ``toxic`` (whether grade 1 or above has at least the probability
     `reject_at`). Null and empty texts hold no words, hence score as the model's
-    bias alone; repeated rows score the same.
+    bias alone; repeated rows score the same; texts are judged whole, however long. No rows
+    give no rows.
     """
 
     @F.pandas_udf("severity double, grade int, toxic boolean")
