@@ -7,6 +7,7 @@ recursive query and puts texts together again by an ordered aggregate.
 from __future__ import annotations
 
 import base64
+import functools
 from collections.abc import Iterator
 
 import duckdb
@@ -24,9 +25,12 @@ SPLIT = (
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 #: Bytes of distinct words that one recursive query contracts.
-QUERY_BYTES = 1 << 20
-#: Distinct words whose ids a Python worker keeps between batches.
-KEPT_WORDS = 500_000
+QUERY_BYTES = 1 << 18
+#: Memory that the words may take whose ids a Python worker keeps between batches, and what
+#: each takes besides its text and ids.
+KEPT_BYTES, WORD_BYTES = 32 << 20, 250
+#: Memory of the DuckDB of a Python worker; beyond it, DuckDB spills.
+DATABASE_MEMORY = "128MB"
 
 #: Every round contracts, in each word, the leftmost pair of least rank. If no
 #: token of lower rank begins or ends with the pair's token ("safe"), nothing can
@@ -66,41 +70,46 @@ from ids join vocabulary using (token) group by doc order by doc
 """
 
 
-class Vocabulary:
-    """The merge table of a rank file, in a DuckDB of the Python worker's own."""
+def _ranks(content: bytes) -> dict[bytes, int]:
+    """The rank of each token of a rank file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
-    loaded: dict[str, "Vocabulary"] = {}
 
-    def __init__(self, content: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-        halves = [(t[:i], t[i:], t) for t in ranks for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        edges = ((part, t) for t in ranks for i in range(1, len(t)) for part in (t[:i], t[i:]) if part in ranks)
-        unsafe = {part for part, t in edges if ranks[t] < ranks[part]}
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.words: dict[str, np.ndarray] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        merges = {
-            "first": pa.array([ranks[a] for a, _, _ in halves], pa.int32()),
-            "second": pa.array([ranks[b] for _, b, _ in halves], pa.int32()),
-            "rank": pa.array([ranks[t] for _, _, t in halves], pa.int32()),
-            "safe": pa.array([t not in unsafe for _, _, t in halves]),
-        }
-        # Bytes are spelled as the characters 0 to 255, since a token may hold part of a character.
-        spelled = {"token": pa.array(ranks.values(), pa.int32()), "spelled": [t.decode("latin-1") for t in ranks]}
-        for name, columns in (("merges", merges), ("vocabulary", spelled)):
-            self._give("given", columns)
-            self.db.execute(f"create table {name} as select * from given")
+class _Database:
+    """A DuckDB of the Python worker's own that holds what one side, encoding or decoding, needs."""
 
-    @classmethod
-    def of_task(cls, file: str) -> "Vocabulary":
-        if file not in cls.loaded:
-            with open(SparkFiles.get(file), "rb") as ranks:
-                cls.loaded[file] = cls(ranks.read())
-        return cls.loaded[file]
+    def __init__(self, table: str, columns: dict):
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": DATABASE_MEMORY})
+        self.give("given", columns)
+        self.db.execute(f"create table {table} as select * from given")
+        self.db.unregister("given")
 
-    def _give(self, name: str, columns: dict) -> None:
+    def give(self, name: str, columns: dict) -> None:
         self.db.register(name, pa.table(columns))
 
+    @classmethod
+    @functools.lru_cache(maxsize=1)
+    def of_task(cls, file: str) -> "_Database":
+        """The one of this worker, from a rank file that all executors were sent."""
+        with open(SparkFiles.get(file), "rb") as ranks:
+            return cls(ranks.read())
+
+
+class Encoder(_Database):
+    """The merge table, and the ids of the words met last."""
+
+    def __init__(self, content: bytes):
+        ranks = _ranks(content)
+        halves = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        edges = ((ranks[part], rank) for t, rank in ranks.items() for i in range(1, len(t)) for part in (t[:i], t[i:]) if part in ranks)
+        unsafe = {part for part, rank in edges if rank < part}
+        first, second, rank = np.array(halves, dtype=np.int32).reshape(-1, 3).T
+        safe = ~np.isin(rank, np.array(sorted(unsafe), dtype=np.int32))
+        super().__init__("merges", {"first": first, "second": second, "rank": rank, "safe": safe})
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.words: dict[str, bytes] = {}
+        self.kept = 0
+
     def _contract(self, words: list[str]) -> None:
         encoded = [w.encode() for w in words]
         lengths = np.array([len(w) for w in encoded])
@@ -108,16 +117,18 @@ class Vocabulary:
         data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
         word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         pos = (np.arange(len(data)) - np.repeat(starts, lengths)).astype(np.int32)
-        self._give("pieces", {"word": word, "pos": pos, "token": self.of_byte[data]})
+        self.give("pieces", {"word": word, "pos": pos, "token": self.of_byte[data]})
         result = self.db.sql(CONTRACT_SQL).to_arrow_table()
         tokens = result["token"].to_numpy().astype(np.int32)
-        bounds = np.searchsorted(result["word"].to_numpy(), np.arange(1, len(words)))
-        self.words.update(zip(words, np.split(tokens, bounds)))
+        bounds = [0, *np.searchsorted(result["word"].to_numpy(), np.arange(1, len(words))).tolist(), len(tokens)]
+        for i, w in enumerate(words):
+            self.words[w] = tokens[bounds[i] : bounds[i + 1]].tobytes()
+        self.kept += len(words) * WORD_BYTES + len(data) + 4 * len(tokens)
 
     def encode(self, words: list[str]) -> list[np.ndarray]:
         """The ids of each of some distinct, non-empty words."""
-        if len(self.words) + len(words) > KEPT_WORDS:
-            self.words = {}
+        if self.kept > KEPT_BYTES:
+            self.words, self.kept = {}, 0
         new, size = [], 0
         for word in words:
             if word not in self.words:
@@ -128,12 +139,21 @@ class Vocabulary:
                     new, size = [], 0
         if new:
             self._contract(new)
-        return [self.words[w] for w in words]
+        return [np.frombuffer(self.words[w], dtype=np.int32) for w in words]
+
+
+class Decoder(_Database):
+    """What each id spells."""
+
+    def __init__(self, content: bytes):
+        ranks = _ranks(content)
+        # Bytes are spelled as the characters 0 to 255, since a token may hold part of a character.
+        super().__init__("vocabulary", {"token": pa.array(ranks.values(), pa.int32()), "spelled": [t.decode("latin-1") for t in ranks]})
 
     def decode(self, lengths: np.ndarray, ids: np.ndarray) -> list[bytes]:
         """The bytes of each text, given the ids of all and how many each has."""
         doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        self._give("ids", {"doc": doc, "pos": np.arange(len(ids)), "token": ids})
+        self.give("ids", {"doc": doc, "pos": np.arange(len(ids)), "token": ids})
         texts = [b""] * len(lengths)
         for i, text in zip(*self.db.sql(DECODE_SQL).to_arrow_table().to_pydict().values()):
             texts[i] = text.encode("latin-1")
@@ -157,24 +177,26 @@ def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True) -> DataFrame:
     """Adds the BPE ids of a text column to each row, as an array of ints.
 
+    Without `keep_text` the ids replace the text, which then needn't pass through Python.
     Null and empty texts have no ids. Any other column is kept as it is, except
-    one that has the name of the ids. Repeated rows are encoded each.
+    one that has the name of the ids. Repeated rows are encoded each; no rows give no rows.
     """
     file = _share(docs, ranks_path)
     kept = docs.drop(ids)
+    carried = [F.col(f"`{c}`") for c in kept.columns if keep_text or c != text]
     split = kept.select(
-        F.struct("*").alias("row"),
+        F.struct(*carried).alias("row"),
         F.coalesce(F.regexp_extract_all(F.col(text), F.lit(SPLIT), F.lit(0)), F.array().cast("array<string>")).alias("words"),
     )
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.of_task(file)
+        vocabulary = Encoder.of_task(file)
         for whole in batches:
             counts = pc.list_value_length(whole["words"]).to_numpy(zero_copy_only=False)
-            for start, end in _slices(counts + 1, 1_000_000):
+            for start, end in _slices(counts + 1, 250_000):
                 batch = whole.slice(start, end - start)
                 words = batch["words"].flatten().dictionary_encode()
                 coded = vocabulary.encode(words.dictionary.to_pylist())
@@ -194,16 +216,16 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """Adds the bytes that a column of ids stands for; none for null or no ids."""
+    """Adds the bytes that a column of ids stands for; none for null or no ids, and no rows for no rows."""
     file = _share(encoded, ranks_path)
     kept = encoded.drop(into)
     packed = kept.select(F.struct("*").alias("row"), F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("ids"))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.of_task(file)
+        vocabulary = Decoder.of_task(file)
         for whole in batches:
             counts = pc.list_value_length(whole["ids"]).to_numpy(zero_copy_only=False)
-            for start, end in _slices(counts + 1, 500_000):
+            for start, end in _slices(counts + 1, 250_000):
                 batch = whole.slice(start, end - start)
                 texts = vocabulary.decode(counts[start:end], batch["ids"].flatten().to_numpy())
                 yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.binary())], names=["row", "text"])

@@ -56,7 +56,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document of (doc_id, text): its number of ids and digests of its ids and of the decoded bytes."""
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"), ranks_path).drop("text")
+    encoded = byte_bpe.encode(docs.select("doc_id", "text"), ranks_path, keep_text=False)
     return byte_bpe.decode(encoded, ranks_path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
