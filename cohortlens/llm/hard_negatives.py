@@ -117,6 +117,18 @@ def _reach(least: np.ndarray, size: np.ndarray, k: int) -> float:
     return least[order[enough]] if enough < len(order) else -np.inf
 
 
+def _chunk(anchors: DataFrame) -> Column:
+    """Deals anchors that follow each other on the curve to chunks of about ANCHORS."""
+    chunks = 1 + anchors.count() // ANCHORS
+    bounds = anchors.approxQuantile("row_id", [i / chunks for i in range(1, chunks)], 0.1 / chunks) if chunks > 1 else []
+
+    @F.arrow_udf("long")
+    def chunk(row: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, row.to_numpy(zero_copy_only=False), side="right").astype(np.int64))
+
+    return chunk("row_id")
+
+
 #: (anchors, label of each zone, its size, least and greatest score per anchor and zone) -> zones to read.
 Choice = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 Search = Callable[[pa.Table, pa.Table, np.ndarray], dict]
@@ -189,8 +201,7 @@ def mine(
     rows = blocks(whole, profile)
     zones = stored(zone_maps(rows, width), "zone-maps")
     asking = rows.where("is_anchor").select("row_id", "vec_id", "label", "vector")
-    parts = 1 + asking.count() // ANCHORS
-    anchors = stored(asking.repartitionByRange(parts, "row_id").withColumn("chunk", F.spark_partition_id().cast("long")), "anchors")
+    anchors = stored(asking.withColumn("chunk", _chunk(asking)), "anchors")
 
     def may_be_positive(some: pa.Table, label: np.ndarray, size: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         needed = np.zeros(len(label), dtype=bool)

@@ -55,19 +55,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenized(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document of (doc_id, text): its number of ids and digests of its ids and of the decoded bytes."""
+    """Per document of (doc_id, text): its ids, their number, and digests of them and of the bytes decoded from them."""
     encoded = byte_bpe.encode(docs.select("doc_id", "text"), ranks_path, keep_text=False)
     return byte_bpe.decode(encoded, ranks_path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by the 50k byte-level vocabulary in $TOKENIZER_DIR and decoded again."""
-    return tokenized(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return tokenized(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)).drop("token_ids")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

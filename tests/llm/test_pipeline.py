@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.sql import functions as F
+
 from cohortlens.llm import partenum
 from corpus_pipeline import STAGES
 
@@ -19,4 +23,14 @@ def test_stages_keep_the_columns_of_documents(spark, sf_small):
     for _, stage in STAGES[:3]:
         docs = stage(spark, docs, sf_small)
         assert docs.columns == columns
+    docs = docs.checkpoint()
     assert 0.7 * before < docs.count() < before
+    mixed = STAGES[3][1](spark, docs, sf_small).checkpoint()
+    assert mixed.columns == columns
+    assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3
+    tokens = STAGES[4][1](spark, mixed, sf_small).collect()
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    assert len(tokens) == mixed.count()
+    for r in tokens:
+        assert r.n_tokens == len(r.token_ids)
+        assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
