@@ -1,8 +1,11 @@
 """The corpus pipeline: raw documents in, token ids of a clean, balanced corpus out.
 
 Every stage takes (spark, docs, folder of tables) and returns documents again, the last one
-their digests of tokens. A stage's result is written and read again before the next one, so
+their token ids. A stage's result is written and read again before the next one, so
 that a lost executor never costs more than the work of one stage.
+
+All stages take null texts as empty, judge texts of any length whole, treat repeated rows each
+on its own unless they say otherwise, and return no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -18,19 +21,26 @@ from cohortlens.llm.queries import RANK_FILE, tokenized, toxicity_model
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the severity model, learned from the labelled ones, doesn't reject."""
+    """Documents that the severity model, learned from the labelled ones, doesn't reject.
+
+    Null and empty texts hold no toxic words and stay; copies of a text share its fate.
+    """
     return toxicity.score(docs, toxicity_model(spark, folder)).where("not toxic").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest doc_id, of each group of near copies."""
+    """One document, that of the smallest doc_id, of each group of near copies.
+
+    Null and empty texts are nobody's copy and all stay.
+    """
     return partenum.without_copies(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the strings of 200 bytes that start anywhere else too.
 
-    Bytes left of a character that was cut in two go as well.
+    Bytes left of a character that was cut in two go as well. Null texts stay null; a text
+    that consists of such strings becomes empty, in every document that has it.
     """
     left = suffix_array.remove_repeats(docs)
     text = F.when(F.col("n_removed") > 0, suffix_array.as_text(F.col("kept"))).otherwise(F.col("row.text"))
@@ -40,13 +50,19 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of the sources takes it."""
+    """Each document as often as the mix of the sources takes it.
+
+    Documents without words cost nothing and are taken by chance. A null source is one of its own.
+    """
     mixed = mixing.mix_sources(docs).where("copies > 0")
     return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Per document its number of tokens and digests of its token ids and of the text decoded from them."""
+    """Per document its token ids, their number, and digests of them and of the text decoded from them.
+
+    Texts without characters have no ids. A document that the mix took twice is there twice.
+    """
     return tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
