@@ -215,11 +215,15 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
     return split.mapInArrow(encode_batches, schema).select("row.*", F.col("ids").alias(ids))
 
 
-def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """Adds the bytes that a column of ids stands for; none for null or no ids, and no rows for no rows."""
+def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded", keep_ids: bool = True) -> DataFrame:
+    """Adds the bytes that a column of ids stands for; none for null or no ids, and no rows for no rows.
+
+    Without `keep_ids` the bytes replace the ids.
+    """
     file = _share(encoded, ranks_path)
     kept = encoded.drop(into)
-    packed = kept.select(F.struct("*").alias("row"), F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("ids"))
+    carried = [F.col(f"`{c}`") for c in kept.columns if keep_ids or c != ids]
+    packed = kept.select(F.struct(*carried).alias("row"), F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("ids"))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Decoder.of_task(file)

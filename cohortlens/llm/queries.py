@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import byte_bpe, collocations, language_id, mixing, partenum, phrase_automata, simhash, spot_signatures, suffix_array, toxicity, url_filter, vector_search
-from cohortlens.llm.common import table
+from cohortlens.llm.common import stored, table
 
 #: The vocabulary used by the token jobs, a file of the tokenizer folder.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -54,21 +54,27 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(docs).select("row.doc_id", "size", "source_size", "target", "taken", "row.source", "copies")
 
 
-def tokenized(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document of (doc_id, text): its ids, their number, and digests of them and of the bytes decoded from them."""
+def tokenized(docs: DataFrame, ranks_path: str, keep_ids: bool = False) -> DataFrame:
+    """Per document of (doc_id, text): the number of its ids and digests of them and of the bytes decoded from them.
+
+    With `keep_ids` also the ids. They are stored before they are decoded, so that no task
+    holds the Python workers of both steps.
+    """
     encoded = byte_bpe.encode(docs.select("doc_id", "text"), ranks_path, keep_text=False)
-    return byte_bpe.decode(encoded, ranks_path).select(
+    digests = stored(encoded, "token-ids").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
+    decoded = byte_bpe.decode(digests, ranks_path, keep_ids=keep_ids)
+    columns = ["doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")]
+    return decoded.select(*columns, *(["token_ids"] if keep_ids else []))
 
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by the 50k byte-level vocabulary in $TOKENIZER_DIR and decoded again."""
-    return tokenized(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)).drop("token_ids")
+    return tokenized(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
