@@ -63,7 +63,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     Texts without characters have no ids. A document that the mix took twice is there twice.
     """
-    return tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), keep_ids=True)
 
 
 STAGES = [
