@@ -19,16 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
+from cohortlens.llm.tokens import Words, utf8, word_hashes
+
 #: How the vocabulary's texts are split before merging; \s is Unicode white space.
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 #: Bytes of distinct words that one recursive query contracts.
-QUERY_BYTES = 1 << 18
-#: Memory that the words may take whose ids a Python worker keeps between batches, and what
-#: each takes besides its text and ids.
-KEPT_BYTES, WORD_BYTES = 32 << 20, 250
+QUERY_BYTES = 1 << 19
+#: Memory that a Python worker spends on the ids of words it has met.
+KEPT_BYTES = 64 << 20
 #: Memory of the DuckDB of a Python worker; beyond it, DuckDB spills.
 DATABASE_MEMORY = "128MB"
 
@@ -96,7 +97,7 @@ class _Database:
 
 
 class Encoder(_Database):
-    """The merge table, and the ids of the words met last."""
+    """The merge table, and the ids of words met before, which are known by a 64-bit hash."""
 
     def __init__(self, content: bytes):
         ranks = _ranks(content)
@@ -107,39 +108,44 @@ class Encoder(_Database):
         safe = ~np.isin(rank, np.array(sorted(unsafe), dtype=np.int32))
         super().__init__("merges", {"first": first, "second": second, "rank": rank, "safe": safe})
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.words: dict[str, bytes] = {}
-        self.kept = 0
-
-    def _contract(self, words: list[str]) -> None:
-        encoded = [w.encode() for w in words]
-        lengths = np.array([len(w) for w in encoded])
-        starts = np.cumsum(lengths) - lengths
-        data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        pos = (np.arange(len(data)) - np.repeat(starts, lengths)).astype(np.int32)
-        self.give("pieces", {"word": word, "pos": pos, "token": self.of_byte[data]})
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)  # ascending
+        self.start, self.length = np.zeros(0, np.int32), np.zeros(0, np.int32)  # of each word's ids
+        self.ids = np.zeros(0, np.int32)
+
+    def _contract(self, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, given where each lies in the data, and how many each has."""
+        word = np.repeat(np.arange(len(size), dtype=np.int32), size)
+        pos = (np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)).astype(np.int32)
+        self.give("pieces", {"word": word, "pos": pos, "token": self.of_byte[data[np.repeat(start, size) + pos]]})
         result = self.db.sql(CONTRACT_SQL).to_arrow_table()
-        tokens = result["token"].to_numpy().astype(np.int32)
-        bounds = [0, *np.searchsorted(result["word"].to_numpy(), np.arange(1, len(words))).tolist(), len(tokens)]
-        for i, w in enumerate(words):
-            self.words[w] = tokens[bounds[i] : bounds[i + 1]].tobytes()
-        self.kept += len(words) * WORD_BYTES + len(data) + 4 * len(tokens)
-
-    def encode(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each of some distinct, non-empty words."""
-        if self.kept > KEPT_BYTES:
-            self.words, self.kept = {}, 0
-        new, size = [], 0
-        for word in words:
-            if word not in self.words:
-                new.append(word)
-                size += len(word)
-                if size > QUERY_BYTES:
-                    self._contract(new)
-                    new, size = [], 0
-        if new:
-            self._contract(new)
-        return [np.frombuffer(self.words[w], dtype=np.int32) for w in words]
+        return result["token"].to_numpy().astype(np.int32), np.bincount(result["word"].to_numpy(), minlength=len(size)).astype(np.int32)
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+        parts = [self._contract(data, start[a:b], size[a:b]) for a, b in _slices(size, QUERY_BYTES)]
+        ids, length = (np.concatenate(p) for p in zip(*parts))
+        every = np.concatenate([self.hashes, hashes])
+        order = np.argsort(every, kind="stable")  # merges two runs
+        begin = len(self.ids) + np.cumsum(length, dtype=np.int32) - length
+        self.hashes, self.start = every[order], np.concatenate([self.start, begin])[order]
+        self.length, self.ids = np.concatenate([self.length, length])[order], np.concatenate([self.ids, ids])
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some non-empty words, one after the other, and how many each word has."""
+        data, offsets = utf8(words)
+        hashes = word_hashes(Words(data, offsets, offsets[:-1], offsets[1:], offsets))
+        hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if 4 * len(self.ids) + 16 * len(self.hashes) > KEPT_BYTES:
+            self._forget()
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        if new.any():
+            self._learn(hashes[new], data, offsets[first[new]], np.diff(offsets)[first[new]])
+        at = np.searchsorted(self.hashes, hashes)[which]
+        length = self.length[at].astype(np.int64)
+        steps = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length - self.start[at], length)
+        return self.ids[steps], length
 
 
 class Decoder(_Database):
@@ -198,16 +204,9 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
             counts = pc.list_value_length(whole["words"]).to_numpy(zero_copy_only=False)
             for start, end in _slices(counts + 1, 250_000):
                 batch = whole.slice(start, end - start)
-                words = batch["words"].flatten().dictionary_encode()
-                coded = vocabulary.encode(words.dictionary.to_pylist())
-                lengths = np.array([len(c) for c in coded] or [0], dtype=np.int64)
-                firsts = np.cumsum(lengths) - lengths
-                which = words.indices.to_numpy()
-                every = np.concatenate(coded) if coded else np.zeros(0, np.int32)
-                ends = np.cumsum(lengths[which])
-                steps = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths[which], lengths[which])
-                tokens = every[np.repeat(firsts[which], lengths[which]) + steps]
-                bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts[start:end])])]
+                tokens, lengths = vocabulary.encode(batch["words"].flatten())
+                ends = np.concatenate([[0], np.cumsum(lengths)])
+                bounds = ends[np.concatenate([[0], np.cumsum(counts[start:end])])]
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch["row"], lists], names=["row", "ids"])
 
