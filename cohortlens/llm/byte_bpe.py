@@ -65,6 +65,32 @@ with recursive tokens as (
 select word, token from tokens where done order by word, pos
 """
 
+#: The same for words of few bytes. Of overlapping pairs only the leftmost is contracted in
+#: a round, which saves finding the runs and costs such words few more rounds.
+CONTRACT_SHORT_SQL = """
+with recursive tokens as (
+  select word, pos, token, false as done from pieces
+  union all
+  select word, pos, token, done from (
+    select word, pos, low_at is null as done, if(joins, rank, token) as token, lag(joins) over in_word as swallowed
+    from (
+      select *, rank = low_at >> 32 and (safe and token <> following or pos = low_at & 4294967295) as joins
+      from (
+        select *, min((rank::bigint << 32) | pos) over (partition by word) as low_at
+        from (
+          select word, pos, token, lead(token) over in_word as following from tokens where not done
+          window in_word as (partition by word order by pos)
+        ) left join merges on token = first and following = second
+      )
+    )
+    window in_word as (partition by word order by pos)
+  ) where swallowed is not true
+)
+select word, token from tokens where done order by word, pos
+"""
+#: Most bytes of a short word.
+SHORT = 32
+
 DECODE_SQL = """
 select doc, string_agg(spelled, '' order by pos) as text
 from ids join vocabulary using (token) group by doc order by doc
@@ -120,14 +146,18 @@ class Encoder(_Database):
         word = np.repeat(np.arange(len(size), dtype=np.int32), size)
         pos = (np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)).astype(np.int32)
         self.give("pieces", {"word": word, "pos": pos, "token": self.of_byte[data[np.repeat(start, size) + pos]]})
-        result = self.db.sql(CONTRACT_SQL).to_arrow_table()
+        result = self.db.sql(CONTRACT_SHORT_SQL if size.max() <= SHORT else CONTRACT_SQL).to_arrow_table()
         return result["token"].to_numpy().astype(np.int32), np.bincount(result["word"].to_numpy(), minlength=len(size)).astype(np.int32)
 
     def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        parts = [self._contract(data, start[a:b], size[a:b]) for a, b in _slices(size, QUERY_BYTES)]
+        by_size = np.argsort(size, kind="stable")  # short words together
+        hashes, start, size = hashes[by_size], start[by_size], size[by_size]
+        short = int(np.searchsorted(size, SHORT, side="right"))
+        bounds = [*_slices(size[:short], QUERY_BYTES), *((short + a, short + b) for a, b in _slices(size[short:], QUERY_BYTES))]
+        parts = [self._contract(data, start[a:b], size[a:b]) for a, b in bounds]
         ids, length = (np.concatenate(p) for p in zip(*parts))
         every = np.concatenate([self.hashes, hashes])
-        order = np.argsort(every, kind="stable")  # merges two runs
+        order = np.argsort(every, kind="stable")
         begin = len(self.ids) + np.cumsum(length, dtype=np.int32) - length
         self.hashes, self.start = every[order], np.concatenate([self.start, begin])[order]
         self.length, self.ids = np.concatenate([self.length, length])[order], np.concatenate([self.ids, ids])
