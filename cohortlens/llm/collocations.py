@@ -73,7 +73,7 @@ def _each_slice(docs: DataFrame, schema: str, found: Callable[[pa.Array, pa.Arra
 
     def batches(whole: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole:
-            for start, end in slices(batch["text"]):
+            for start, end in slices(batch["text"], 4 << 20):
                 part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_pydict(found(part["text"], part["lang"]))
 

@@ -83,7 +83,7 @@ def word_hashes(words: Words, fold_case: bool = False) -> np.ndarray:
     return run_hashes((_FOLDED if fold_case else _VALUES)[words.data], words.start, words.end)
 
 
-def slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Bounds of runs of texts of about `most_bytes` together; a longer text comes alone."""
     _, offsets = utf8(column)
     start = 0
