@@ -4,7 +4,9 @@ Sets of n-grams with a Jaccard similarity of at least t differ in few elements:
 most (1 - t) / t of the smaller one's size. For sets of a band of sizes, the domain of
 n-grams is cut into groups of partitions. There are so many groups that similar sets
 have one in which no more than `spare` partitions differ, hence agree on some subset of
-the others. The content of each such subset is a signature; similar sets share one.
+the others. The content of each such subset is a signature; similar sets share one. Subsets
+without content would bring unrelated sets together, so they are none: a set with too many
+of them is cut anew by another hash. In small sets every n-gram is a partition of its own.
 
 Sets that share a signature are compared by parity sketches, which never overrate how
 much two sets differ, and what is left by the sets themselves.
@@ -13,6 +15,7 @@ much two sets differ, and what is left by the sets themselves.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -28,8 +31,12 @@ from cohortlens.llm.tokens import mixed, run_hashes, slices, word_hashes, words_
 
 #: Sets of one signature are held back, to tell equal groups apart, up to this number.
 HELD = 1024
-#: N-grams, on each side, that one comparing task holds.
-BLOCK = 250_000
+#: N-grams, on each side, that one comparing task holds; a set counts as LEAST at least, which bounds their number too.
+BLOCK, LEAST = 250_000, 250
+#: Subsets that a small set may have as signatures.
+ENUMERATED = 100
+#: How often a set is cut anew before subsets without content count.
+CUTS = 24
 #: Bits of the filter that spares reading sets which no comparison needs.
 FILTER_BITS = 1 << 23
 
@@ -40,19 +47,49 @@ class Band(NamedTuple):
     least: int
     most: int
     groups: int
-    slack: int  # so many groups may hold an empty subset before empty ones count too
+    slack: int  # so many groups may hold an empty subset before the set is cut anew
     subsets: np.ndarray  # (subsets, partitions): 1 for the partitions of each
 
 
+def _spared(size: int, similarity: float) -> int:
+    """How many elements a set of this size may have that a similar one lacks."""
+    return int((1 - similarity) * size + 1e-9)
+
+
+@functools.lru_cache(maxsize=8)
+def small(similarity: float) -> int:
+    """The largest size of sets that are enumerated element by element, together with the larger ones similar to them."""
+    size = 0
+    while size < 64:
+        most = int((size + 1) / similarity + 1e-9)
+        if sum(math.comb(most, r) for r in range(_spared(most, similarity) + 1)) > ENUMERATED:
+            break
+        size += 1
+    return size
+
+
+@functools.lru_cache(maxsize=256)
+def _choices(size: int, chosen: int) -> np.ndarray:
+    return np.array(list(combinations(range(size), chosen)), dtype=np.int64).reshape(math.comb(size, chosen), chosen)
+
+
+def _enumerated(elements: np.ndarray, similarity: float) -> np.ndarray:
+    """The signatures that a set shares with similar ones of which the smaller is small: what both may have in common."""
+    hashed, least = mixed(elements), small(similarity)
+    removed = range(max(0, len(elements) - least), _spared(len(elements), similarity) + 1)
+    left = [hashed.sum(dtype=np.uint64) - hashed[_choices(len(elements), r)].sum(axis=1, dtype=np.uint64) for r in removed]
+    return mixed(np.concatenate([np.zeros(0, dtype=np.uint64), *left]))
+
+
 @functools.lru_cache(maxsize=8)
 def bands(similarity: float) -> list[Band]:
-    """Bands by ascending size; similar sets have at least one in common."""
-    found, least = [], 1
+    """Bands by ascending size, from the first that isn't small; similar sets have at least one in common."""
+    found, least = [], small(similarity) + 1
     while least < 1 << 40:
         after = max(least + 1, int(least * 1.25))
         differ = int((1 - similarity) / similarity * (after - 1) + 1e-9)
         if differ:  # else similar sets are equal
-            partitions, spare = (6, 2) if differ < 12 else (3, 1)
+            partitions, spare = (6, 3) if differ < 4 else (6, 2) if differ < 12 else (3, 1)
             needed = differ // (spare + 1) + 1
             slack = 0 if differ < 12 else 2 + needed // 6
             chosen = list(combinations(range(partitions), partitions - spare))
@@ -65,18 +102,24 @@ def bands(similarity: float) -> list[Band]:
 def signatures(elements: np.ndarray, similarity: float) -> np.ndarray:
     """The signatures of a set of hashed elements."""
     found = [np.zeros(0, dtype=np.uint64)]
+    if 0 < len(elements) <= small(similarity) / similarity + 1e-9:
+        found.append(_enumerated(elements, similarity))
     for band in bands(similarity):
         if band.least <= len(elements) <= band.most:
-            n = band.groups * band.subsets.shape[1]
-            hashed = mixed(elements + np.uint64(band.least))
-            cell = ((hashed >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
-            content = np.zeros(n, dtype=np.uint64)
-            np.add.at(content, cell, hashed)
-            filled = np.bincount(cell, minlength=n).reshape(band.groups, -1).astype(np.uint64) @ band.subsets.T > 0
+            n, hashed = band.groups * band.subsets.shape[1], elements + np.uint64(band.least)
             place = np.arange(band.groups * len(band.subsets), dtype=np.uint64).reshape(band.groups, -1)
-            codes = mixed(content.reshape(band.groups, -1) @ band.subsets.T + mixed(place + np.uint64(band.least << 32)))
-            sparse = np.count_nonzero(~filled.all(axis=1)) > band.slack
-            found.append(codes.ravel() if sparse else codes[filled])
+            for cut in range(CUTS):
+                hashed = mixed(hashed)
+                cell = ((hashed >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+                content = np.zeros(n, dtype=np.uint64)
+                np.add.at(content, cell, hashed)
+                filled = np.bincount(cell, minlength=n).reshape(band.groups, -1).astype(np.uint64) @ band.subsets.T > 0
+                codes = mixed(content.reshape(band.groups, -1) @ band.subsets.T + mixed(place + np.uint64(band.least << 32 | cut << 24)))
+                # Of two similar sets, either shares a subset with content or both are sparse, and meet in a later cut.
+                sparse = np.count_nonzero(~filled.all(axis=1)) > band.slack
+                found.append(codes.ravel() if sparse and cut == CUTS - 1 else codes[filled])
+                if not sparse:
+                    break
     return np.concatenate(found)
 
 
@@ -189,19 +232,18 @@ def _groups(signed: DataFrame) -> DataFrame:
 def _linked(members: DataFrame, compare: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Links (a, b) that connect what `compare` finds alike among the members of each party.
 
-    Takes (party, node, size, data). A large party is cut into blocks, and each two of
-    them are compared by a task of their own; a task returns a link per member at most.
+    Takes (party, node, size, data). A large party is cut into blocks. Each is compared by a
+    task of its own, together with the party's lead, one member that all blocks get. Members
+    linked to the lead, directly or through others, need no comparison with each other; the
+    rest are compared with all. A task returns a link per member at most.
     """
-    blocks = members.groupBy("party").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))).cast("int")
-    dealt = (
-        members.join(blocks, "party")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)))
-        .select("party", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "size", "data")
-    )
+    weight = F.greatest("size", F.lit(LEAST))
+    blocks_of = lambda weight: F.ceil(F.coalesce(F.sum(weight), F.lit(0)) / BLOCK).cast("int")
+    block_in = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1))).cast("int")
+    parties = members.groupBy("party").agg(blocks_of(weight).alias("blocks"), F.min("node").alias("lead"))
 
     def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("leads", "descending")])
         alike = compare(table)
         np.fill_diagonal(alike, True)
         names, lowest = table["node"].to_numpy(), np.arange(len(alike))
@@ -211,9 +253,29 @@ def _linked(members: DataFrame, compare: Callable[[pa.Table], np.ndarray]) -> Da
                 break
             lowest = reached
         joined = lowest != np.arange(len(alike))
-        return pa.table({"a": pa.array(names[joined]), "b": pa.array(names[lowest[joined]])})
-
-    return dealt.groupBy("party", "low", "high").applyInArrow(link, "a long, b long")
+        return pa.table({"party": table["party"].filter(pa.array(joined)), "a": pa.array(names[joined]), "b": pa.array(names[lowest[joined]])})
+
+    leads = F.col("node") == F.col("lead")
+    every = F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_in(F.col("blocks"))))
+    dealt = members.join(parties, "party").select("party", F.explode(every).alias("block"), "node", "size", "data", leads.alias("leads"))
+    links = stored(dealt.groupBy("party", "block").applyInArrow(link, "party long, a long, b long"), "links")
+
+    large = stored(parties.where("blocks > 1"), "large-parties")
+    if large.isEmpty():
+        return links.select("a", "b")
+    near = links.join(large, "party").where("b = lead").select("party", F.col("a").alias("node"), F.lit(True).alias("near")).distinct()
+    marked = members.join(large, "party").join(near, ["party", "node"], "left").withColumn("far", F.col("near").isNull() & ~leads)
+    sides = marked.groupBy("party").agg(blocks_of(F.when(F.col("far"), weight)).alias("far_blocks"), blocks_of(F.when(~F.col("far"), weight)).alias("near_blocks"))
+    own = F.when(F.col("far"), block_in(F.col("far_blocks"))).otherwise(F.col("far_blocks") + block_in(F.col("near_blocks")))
+    others = F.col("far_blocks") + F.when(F.col("far"), F.col("near_blocks")).otherwise(0) - 1
+    paired = (
+        marked.join(sides.where("far_blocks > 0"), "party")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others)))
+        .select("party", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "size", "data", F.lit(False).alias("leads"))
+    )
+    rest = paired.groupBy("party", "low", "high").applyInArrow(link, "party long, a long, b long")
+    return links.unionByName(rest).select("a", "b")
 
 
 def sketches_fit(table: pa.Table, similarity: float) -> np.ndarray:
@@ -284,7 +346,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
     """
     described = stored(_described(docs, n), "shingle-sets")
     sizes = described.where("n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("data"))
-    met = _groups(_signed(docs, n, similarity)).join(sizes, "node")
+    met = stored(_groups(_signed(docs, n, similarity)), "parties").join(sizes, "node")
     maybe = components(_linked(met, lambda t: sketches_fit(t, similarity)))
     members = stored(maybe.unionByName(maybe.select(F.col("root").alias("node"), "root").distinct()), "candidates")
     sets = _sets_of(docs, members.select("node"), n)

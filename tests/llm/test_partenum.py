@@ -53,10 +53,33 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
 
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(1)
-    for size in (4, 5, 7, 11, 23, 48, 90, 333, 1500):
+    for size in (4, 5, 7, 9, 10, 11, 12, 13, 14, 15, 16, 23, 48, 90, 333, 1500):
         for _ in range(40):
             union = rng.integers(0, 2**63, size, dtype=np.int64).astype(np.uint64)
             shared = -(-size * 8 // 10)
             left = rng.integers(0, size - shared + 1)
             a, b = union[: shared + left], np.concatenate([union[:shared], union[shared + left :]])
             assert len(np.intersect1d(partenum.signatures(a, 0.8), partenum.signatures(b, 0.8)))
+
+
+def test_unrelated_sets_share_no_signature():
+    rng = np.random.default_rng(2)
+    for size in (1, 4, 9, 12, 14, 20, 36, 60):
+        found = [np.unique(partenum.signatures(rng.integers(0, 2**63, size, dtype=np.int64).astype(np.uint64), 0.8)) for _ in range(3000)]
+        assert len(np.unique(np.concatenate(found))) == sum(map(len, found)), size
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    """Links across blocks are found, those of members far from the lead too, without comparing all with all."""
+    monkeypatch.setattr(partenum, "BLOCK", 2000)
+    monkeypatch.setattr(partenum, "LEAST", 100)
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(120):  # two families of near copies, and chains that lead away from them
+        text = list(base if i % 3 else base[:50] + [f"v{k}" for k in range(50)])
+        for _ in range(rng.choice([0, 1, 1, 2, 3])):
+            text[rng.randrange(100)] = f"x{rng.randrange(9)}"
+        rows.append((i, " ".join(text), None, None))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in partenum.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == expected(rows)
