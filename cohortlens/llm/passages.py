@@ -46,10 +46,14 @@ def hashed_words_of(texts: pa.Array) -> Units:
 
 
 def anchors(units: Units, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """The anchors of all windows, left to right: hash, text, and the first and last window that has it."""
+    """The anchors of all windows, left to right: hash, text, the first and last window that has it, and whether it recurs in them.
+
+    In repetitive text the anchor goes on recurring; its windows are then parted as if they
+    had one anchor each, into phrases that are mostly equal.
+    """
     empty = np.zeros(0, dtype=np.int64)
     if len(units.values) < window:
-        return empty.astype(np.uint64), empty, empty, empty
+        return empty.astype(np.uint64), empty, empty, empty, empty.astype(bool)
     start = np.arange(len(units.values) - gram + 1)
     hashes = run_hashes(units.values.astype(np.uint64) + np.uint64(1), start, start + gram)
     least = (hashes >> _PLACE << _PLACE) | start.astype(np.uint64)
@@ -62,12 +66,15 @@ def anchors(units: Units, window: int, gram: int) -> tuple[np.ndarray, ...]:
     at = (least & ((np.uint64(1) << _PLACE) - np.uint64(1))).astype(np.int64)
     text = np.repeat(np.arange(len(units.first) - 1), np.diff(units.first))[: len(at)]
     whole = np.arange(len(at)) + window <= units.first[text + 1]
+    code = hashes[at]
     begins = whole.copy()
-    begins[1:] &= (at[1:] != at[:-1]) | (text[1:] != text[:-1])
+    begins[1:] &= (code[1:] != code[:-1]) | (text[1:] != text[:-1])
+    place = np.arange(len(at))
+    begins |= whole & ((place - np.maximum.accumulate(np.where(begins, place, 0))) % width == 0)
     ends = whole.copy()
     ends[:-1] &= begins[1:] | ~whole[1:]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    return hashes[at[first]], text[first], first - units.first[text[first]], last - units.first[text[first]]
+    return code[first], text[first], first - units.first[text[first]], last - units.first[text[first]], at[first] != at[last]
 
 
 def _text_name(text: Column) -> Column:
@@ -109,18 +116,19 @@ def _repeated(rows: DataFrame) -> DataFrame:
 def _windows(docs: DataFrame, units_of: Callable[[pa.Array], Units], window: int, gram: int) -> DataFrame:
     """Anchors of every text as (code, node, first, last, known).
 
-    `known` is 0 for a code that occurs once in a batch, else 1 for its first row and 2 for others.
+    `known` is 0 for a code that occurs once in a batch, else 1 for its first row and 2 for others;
+    it is at least 1 where the code recurs within the row.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch["node"].to_numpy()
             for start, end in slices(batch["text"], 1 << 20):
-                code, text, first, last = anchors(units_of(batch["text"].slice(start, end - start)), window, gram)
-                rows = np.stack([code.view(np.int64), names[start:end][text], first, last])
-                rows = np.unique(rows, axis=1) if len(np.unique(names[start:end])) < end - start else rows  # copies add nothing
+                code, text, first, last, recurs = anchors(units_of(batch["text"].slice(start, end - start)), window, gram)
+                rows = np.stack([code.view(np.int64), names[start:end][text], first, last, recurs])
+                *rows, recurs = np.unique(rows, axis=1) if len(np.unique(names[start:end])) < end - start else rows  # copies add nothing
                 _, at, which, counts = np.unique(rows[0], return_index=True, return_inverse=True, return_counts=True)
-                known = np.where(counts[which] > 1, 2, 0)
+                known = np.where(counts[which] > 1, 2, recurs)
                 known[at[counts > 1]] = 1
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*rows, known]], names=["code", "node", "first", "last", "known"])
 

@@ -7,7 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
-
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm import passages, phrase_automata, suffix_array
@@ -80,6 +80,26 @@ def test_notice_in_most_texts(spark, monkeypatch, module, search):
     assert got == {i: sum(flags) for i, flags in enumerate(covered([units(t) for t in texts], window))}
 
 
+def test_repetitive_text():
+    """What a text of few different strings is cut into stays in proportion to it, and is mostly equal."""
+    for text, most in (("a" * 1_000_000, 3), ("ab " * 300_000, 6)):
+        units = passages.bytes_of(pa.array([text]))
+        _, _, first, last, recurs = passages.anchors(units, 200, suffix_array.GRAM)
+        assert recurs[:-1].all() and first[0] == 0 and last[-1] == len(text) - 200 and (first[1:] == last[:-1] + 1).all()
+        assert (last - first + 200).sum() < 3 * len(text)
+        assert len({text[a : b + 200] for a, b in zip(first, last)}) <= most
+
+
+def test_repeats_within_one_text(spark):
+    texts = ["a" * 201, "a" * 5000, "b" * 200, "cd" * 101, "cd" * 100, "x y " * 18, "x y " * 17 + "x", "p q r " * 200]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for remove, window, units in ((suffix_array.remove_repeats, 200, str.encode), (phrase_automata.remove_recurring, 35, str.split)):
+        for one in (docs, docs.where("doc_id = 0"), docs.where("doc_id = 5")):
+            ids = sorted(r.doc_id for r in one.collect())
+            got = {r.doc_id: r.n_removed for r in remove(one, window).select("row.doc_id", "n_removed").collect()}
+            assert got == {i: sum(flags) for i, flags in zip(ids, covered([units(texts[i]) for i in ids], window))}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_array.remove_repeats(empty).count() == phrase_automata.remove_recurring(empty).count() == 0
