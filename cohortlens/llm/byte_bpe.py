@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from cohortlens.llm.tokens import Words, utf8, word_hashes
+from cohortlens.llm.tokens import Words, tidy, utf8, word_hashes
 
 #: How the vocabulary's texts are split before merging; \s is Unicode white space.
 SPLIT = (
@@ -241,7 +241,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "tok
                 yield pa.RecordBatch.from_arrays([batch["row"], lists], names=["row", "ids"])
 
     schema = split.select("row").schema.add("ids", ArrayType(IntegerType()))
-    return split.mapInArrow(encode_batches, schema).select("row.*", F.col("ids").alias(ids))
+    return split.mapInArrow(tidy(encode_batches), schema).select("row.*", F.col("ids").alias(ids))
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded", keep_ids: bool = True) -> DataFrame:
@@ -264,4 +264,4 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", into: st
                 yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.binary())], names=["row", "text"])
 
     schema = packed.select("row").schema.add("text", BinaryType())
-    return packed.mapInArrow(decode_batches, schema).select("row.*", F.col("text").alias(into))
+    return packed.mapInArrow(tidy(decode_batches), schema).select("row.*", F.col("text").alias(into))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.common import stored
 from cohortlens.llm.components import components
-from cohortlens.llm.tokens import mixed, run_hashes, slices, word_hashes, words_of
+from cohortlens.llm.tokens import mixed, run_hashes, slices, tidy, word_hashes, words_of
 
 #: Sets of one signature are held back, to tell equal groups apart, up to this number.
 HELD = 1024
@@ -173,7 +173,7 @@ def _described(docs: DataFrame, n: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_hash", "n_shingles", "node", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", row_hash()).mapInArrow(describe, f"doc_id {kind}, row_hash long, n_shingles long, node long, sketch binary")
+    return docs.select("doc_id", "text", row_hash()).mapInArrow(tidy(describe), f"doc_id {kind}, row_hash long, n_shingles long, node long, sketch binary")
 
 
 def _signed(docs: DataFrame, n: int, similarity: float) -> DataFrame:
@@ -191,7 +191,7 @@ def _signed(docs: DataFrame, n: int, similarity: float) -> DataFrame:
             if codes:
                 yield pa.RecordBatch.from_arrays([_longs(np.concatenate(codes)), _longs(np.concatenate(names))], names=["code", "node"])
 
-    return docs.select("text").mapInArrow(sign, "code long, node long")
+    return docs.select("text").mapInArrow(tidy(sign), "code long, node long")
 
 
 def _groups(signed: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def _groups(signed: DataFrame) -> DataFrame:
         if len(code):
             yield parties(code, node)
 
-    return signed.repartition("code").sortWithinPartitions("code", "node").mapInArrow(meet, "party long, node long").distinct()
+    return signed.repartition("code").sortWithinPartitions("code", "node").mapInArrow(tidy(meet), "party long, node long").distinct()
 
 
 def _linked(members: DataFrame, compare: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -328,7 +328,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
                     found[name] = elements.view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], names=["node", "data"])
 
-    read_sets = docs.select("text").mapInArrow(read, "node long, data array<long>")
+    read_sets = docs.select("text").mapInArrow(tidy(read), "node long, data array<long>")
     return read_sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 

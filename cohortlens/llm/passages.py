@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.common import stored
-from cohortlens.llm.tokens import mixed, run_hashes, slices, utf8, word_hashes, words_of
+from cohortlens.llm.tokens import give_back, mixed, run_hashes, slices, tidy, utf8, word_hashes, words_of
 
 #: Bits of a position; no string is longer.
 _PLACE = np.uint64(31)
@@ -110,7 +110,7 @@ def _repeated(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in held[:4]], names=["code", "node", "first", "last"])
 
     place = F.when(F.col("known") == 2, F.xxhash64("code", "node", "first")).otherwise(F.col("code"))
-    return rows.repartition(place).sortWithinPartitions("code", "node", "first", "last", F.desc("known")).mapInArrow(stream, _ANCHOR)
+    return rows.repartition(place).sortWithinPartitions("code", "node", "first", "last", F.desc("known")).mapInArrow(tidy(stream), _ANCHOR)
 
 
 def _windows(docs: DataFrame, units_of: Callable[[pa.Array], Units], window: int, gram: int) -> DataFrame:
@@ -133,7 +133,7 @@ def _windows(docs: DataFrame, units_of: Callable[[pa.Array], Units], window: int
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*rows, known]], names=["code", "node", "first", "last", "known"])
 
     rows = docs.where("text is not null").select(_text_name(F.col("text")).alias("node"), "text")
-    return rows.mapInArrow(find, f"{_ANCHOR}, known long")
+    return rows.mapInArrow(tidy(find), f"{_ANCHOR}, known long")
 
 
 def _phrases(docs: DataFrame, wanted: DataFrame, units_of: Callable[[pa.Array], Units], window: int) -> DataFrame:
@@ -158,7 +158,7 @@ def _phrases(docs: DataFrame, wanted: DataFrame, units_of: Callable[[pa.Array],
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["node", "first", "code", "data"])
 
-    found = texts.join(places, "node").mapInArrow(cut, "node long, first long, code long, data binary")
+    found = texts.join(places, "node").mapInArrow(tidy(cut), "node long, first long, code long, data binary")
     return found.select("node", "first", "code", F.xxhash64("code", "data").alias("phrase"), "data")
 
 
@@ -185,7 +185,7 @@ def _compared(distinct: DataFrame, kind: np.dtype, window: int) -> DataFrame:
                 columns = [pa.array(hashes.view(np.int64)), batch["phrase"].take(pa.array(which)), pa.array(begin), batch["twice"].take(pa.array(which))]
                 yield pa.RecordBatch.from_arrays(columns, names=["window", "phrase", "begin", "twice"])
 
-    windows = distinct.select("phrase", "data", "twice").mapInArrow(cut, "window long, phrase long, begin long, twice boolean")
+    windows = distinct.select("phrase", "data", "twice").mapInArrow(tidy(cut), "window long, phrase long, begin long, twice boolean")
     again = windows.groupBy("window").agg((F.max("twice") | (F.count("*") > 1)).alias("again")).where("again").select("window")
     in_phrase = Window.partitionBy("phrase").orderBy("begin")
     runs = windows.join(again, "window", "left_semi").select("phrase", "begin", (F.col("begin") - F.row_number().over(in_phrase)).alias("run"))
@@ -215,6 +215,7 @@ def repeated_spans(
     def run(table: pa.Table) -> pa.Table:
         which, begin, finish = search(table["data"].to_pylist(), table["twice"].to_numpy())
         names = table["phrase"].to_numpy()[which]
+        give_back()
         return pa.table({"phrase": pa.array(names, pa.int64()), "begin": pa.array(begin, pa.int64()), "finish": pa.array(finish, pa.int64())})
 
     crowded = stored(_crowded(phrases), "crowded-anchors")

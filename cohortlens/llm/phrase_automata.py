@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortlens.llm.passages import hashed_words_of, removed, repeated_spans, runs_of, with_spans
-from cohortlens.llm.tokens import run_hashes, slices, words_of
+from cohortlens.llm.tokens import run_hashes, slices, tidy, words_of
 
 #: Words of the runs that anchor a window.
 GRAM = 6
@@ -86,4 +86,4 @@ def remove_recurring(docs: DataFrame, window: int = 35) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "n_words", "n_removed", "kept"])
 
     schema = marked.select("row").schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
-    return marked.select("row", "text", "copies", "spans").mapInArrow(rewrite, schema)
+    return marked.select("row", "text", "copies", "spans").mapInArrow(tidy(rewrite), schema)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.passages import bytes_of, removed, repeated_spans, runs_of, with_spans
-from cohortlens.llm.tokens import run_hashes, slices, utf8
+from cohortlens.llm.tokens import run_hashes, slices, tidy, utf8
 
 #: Bytes of the runs that anchor a window.
 GRAM = 40
@@ -180,7 +180,7 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["row"], *counts, pa.array(kept, pa.binary())], names=["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = marked.select("row").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-    return marked.select("row", "text", "copies", "spans").mapInArrow(rewrite, schema)
+    return marked.select("row", "text", "copies", "spans").mapInArrow(tidy(rewrite), schema)
 
 
 def as_text(kept: Column) -> Column:

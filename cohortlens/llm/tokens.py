@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,22 +29,42 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=2)
-def _powers(exponent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first 2**exponent powers of the base and of its inverse, modulo 2**64."""
-    both = []
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
-        powers = np.full(1 << exponent, base, dtype=np.uint64)
-        powers[0] = 1
-        both.append(np.cumprod(powers))
-    return both[0], both[1]
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a base modulo 2**64: those of 0 to 65535, and of 0, 65536 and so on up to 2**31."""
+    low = np.full(1 << 16, base, dtype=np.uint64)
+    high = np.full(1 << 15, pow(base, 1 << 16, 2**64), dtype=np.uint64)
+    low[0] = high[0] = 1
+    return np.cumprod(low), np.cumprod(high)
 
 
 def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of values[start:end] for each pair of bounds; equal runs have equal hashes."""
-    up, down = _powers(max(20, int(len(values)).bit_length()))
+    low, high = _powers(_BASE)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mixed((sums[end] - sums[start]) * down[start])
+    for at in range(0, len(values), len(low)):
+        part = values[at : at + len(low)]
+        np.multiply(part, low[: len(part)] * high[at >> 16], out=sums[at + 1 : at + 1 + len(part)])
+    np.cumsum(sums, out=sums)
+    low, high = _powers(pow(_BASE, -1, 2**64))
+    return mixed((sums[end] - sums[start]) * low[start & 0xFFFF] * high[start >> 16])
+
+
+def give_back() -> None:
+    """Returns the free memory of this Python worker to the system; an idle worker would keep it from later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
+def tidy(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same step over the batches of a task, which gives free memory back in the end."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from step(batches)
+        give_back()
+
+    return run
 
 
 class Words(NamedTuple):
