@@ -38,6 +38,16 @@ def test_unseen_hosts(spark):
     assert [verdicts[u] for u in bad + good] == ["block"] * 4 + ["allow"] * 5
 
 
+def test_hosts_left_out_of_training():
+    """Each fifth of the labelled URLs is judged by what the others teach; most of their words are new to it."""
+    rows = [(*url.removeprefix("http://").partition("/")[::2], label) for url, label in url_filter.LABELLED]
+    right = []
+    for fold in range(5):
+        model = url_filter.UrlClassifier([(h, f"/{p}", label) for i, (h, p, label) in enumerate(rows) if i % 5 != fold])
+        right += [(model.score(h, f"/{p}") >= 0.5) == label for i, (h, p, label) in enumerate(rows) if i % 5 == fold]
+    assert sum(right) >= 0.65 * len(rows)
+
+
 def test_without_rows_labels_or_rules(spark):
     pages = spark.createDataFrame([], "url string")
     assert url_filter.judge(pages).count() == 0
