@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_CONFIG, ReportConfig
@@ -161,46 +161,28 @@ def tracker_dimension_history(raw_cohorts: DataFrame, bucket_minutes: int = 60)
 
     A version starts at a tracker's first row and wherever the attributes
     differ from the row before in export order (ties ordered by attributes,
-    nulls first). To keep a tracker with very many rows from landing in one
-    task, change points are found in two steps: within (tracker, export-time
-    bucket of ``bucket_minutes``) partitions first, then across buckets on one
-    summary row per tracker and bucket.
+    nulls first). Most trackers never return to attributes they had before:
+    their versions follow from the first and last time each set of attributes
+    was seen, which are aggregated before any row is moved. Only trackers
+    whose attributes alternate are compared row by row.
     """
     attrs = list(TRACKER_ATTRIBUTES)
-    rows = raw_cohorts.select("os", "tracker", *attrs, "exported_at").withColumn(
-        "_bucket", F.floor(F.unix_micros("exported_at") / F.lit(bucket_minutes * 60_000_000))
-    )
+    rows = raw_cohorts.select("os", "tracker", *attrs, "exported_at").dropna(subset=["os", "tracker"])
     order = [F.col("exported_at").asc_nulls_first()] + [F.col(a).asc_nulls_first() for a in attrs]
-    in_bucket = Window.partitionBy("os", "tracker", "_bucket").orderBy(*order)
-    attr_struct = F.struct(*[F.col(a) for a in attrs])
-    marked = rows.withColumns(
-        {
-            "_prev": F.lag(attr_struct).over(in_bucket),
-            "_pos": F.row_number().over(in_bucket),
-        }
-    )
-    changed_in_bucket = (F.col("_pos") > 1) & ~F.col("_prev").eqNullSafe(attr_struct)
-
-    # First and last attributes of every tracker and bucket, in export order.
-    order_key = F.struct(F.col("exported_at"), *[F.col(a) for a in attrs])
-    buckets = marked.groupBy("os", "tracker", "_bucket").agg(
-        F.min_by(attr_struct, order_key).alias("_first"),
-        F.max_by(attr_struct, order_key).alias("_last"),
-    )
-    across = Window.partitionBy("os", "tracker").orderBy(F.col("_bucket").asc_nulls_first())
-    bucket_starts = buckets.select(
-        "os",
-        "tracker",
-        "_bucket",
-        (F.lag("_last").over(across).isNull() | ~F.lag("_last").over(across).eqNullSafe(F.col("_first"))).alias(
-            "_bucket_starts_version"
-        ),
+    tracker = Window.partitionBy("os", "tracker")
+    spans = rows.groupBy("os", "tracker", *attrs).agg(
+        F.min("exported_at").alias("exported_at"),
+        F.max("exported_at").alias("_last"),
+        (F.count("exported_at") < F.count(F.lit(1))).alias("_undated"),
     )
-    starts = marked.join(bucket_starts, ["os", "tracker", "_bucket"]).where(
-        changed_in_bucket | ((F.col("_pos") == 1) & F.col("_bucket_starts_version"))
+    overlaps = F.col("_undated") | F.coalesce(F.lead("exported_at").over(tracker.orderBy(*order)) <= F.col("_last"), F.lit(False))
+    spans = spans.withColumn("_overlaps", overlaps).withColumn("_alternates", F.max("_overlaps").over(tracker))
+    alternating = spans.where("_alternates").select("os", "tracker").distinct()
+    starts = spans.where("not _alternates").select("os", "tracker", *attrs, "exported_at").unionByName(
+        _version_starts(rows.join(alternating, ["os", "tracker"], "left_semi"), order, bucket_minutes)
     )
-    versions = Window.partitionBy("os", "tracker").orderBy(*order)
-    out = starts.select(
+    versions = tracker.orderBy(*order)
+    return starts.select(
         "os",
         "tracker",
         *attrs,
@@ -208,7 +190,22 @@ def tracker_dimension_history(raw_cohorts: DataFrame, bucket_minutes: int = 60)
         F.lead("exported_at").over(versions).alias("valid_to"),
         F.lead(F.lit(1)).over(versions).isNull().alias("is_current"),
     )
-    return out
+
+
+def _version_starts(rows: DataFrame, order: Sequence[Column], bucket_minutes: int) -> DataFrame:
+    """The rows whose attributes differ from the tracker's row before.
+
+    To keep a tracker with very many rows from landing in one task, rows that
+    repeat the one before are dropped within (tracker, export-time bucket of
+    ``bucket_minutes``) partitions first, then across buckets.
+    """
+    attributes = F.struct(*TRACKER_ATTRIBUTES)
+    bucket = F.floor(F.unix_micros("exported_at") / F.lit(bucket_minutes * 60_000_000))
+    left = rows.withColumn("_bucket", bucket)
+    for keys in (("os", "tracker", "_bucket"), ("os", "tracker")):
+        before = F.lag(attributes).over(Window.partitionBy(*keys).orderBy(*order))
+        left = left.withColumn("_before", before).where(~F.col("_before").eqNullSafe(attributes)).drop("_before")
+    return left.drop("_bucket").where(F.col("exported_at").isNotNull())
 
 
 def spend_anomalies(

@@ -47,6 +47,31 @@ def test_batches_in_any_order_equal_one_rebuild(spark, scratch):
         assert bag(kept.read()) == whole
 
 
+def shuffled_rows(plan):
+    """Rows that the exchanges of an executed plan wrote."""
+    own = plan.metrics().get("shuffleRecordsWritten")
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled_rows, children))
+
+
+def test_rows_of_steady_trackers_are_not_shuffled(spark):
+    at = F.timestamp_seconds(F.col("id") * 4000)
+    rows = spark.range(0, 20_000, 1, 4).select(
+        F.lit("iOS").alias("os"),
+        F.concat(F.lit("t"), F.col("id") % 5).alias("tracker"),
+        F.when(F.col("id") >= 10_000, "later").alias("network"),
+        *[F.lit(c).alias(c) for c in ("campaign", "adgroup", "creative")],
+        at.alias("exported_at"),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = tracker_dimension_history(rows)
+        assert len(found.collect()) == 10
+        assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 500
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_history_of_the_exports_merged_by_month(spark, odd_dir, scratch):
     rows = q.pipeline(spark, odd_dir).raw.cohorts
     kept = history.TrackerHistory(spark, scratch)
