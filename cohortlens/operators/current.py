@@ -62,6 +62,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "exported_
     return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*rows.columns)
 
 
+def latest_of_dealt(rows: DataFrame, keys: Sequence[str], order: str = "exported_at") -> DataFrame:
+    """``latest_per_key`` for rows that are already dealt to tasks by some of the keys.
+
+    They are sorted once, by the keys in their order, and stay sorted.
+    """
+    newer = F.lead(F.lit(1)).over(Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first()))
+    latest = rows.withColumn("_newer", newer).where(F.col("_newer").isNull())
+    known = F.col(order).isNotNull()
+    return latest.select(*[c if c in keys else F.when(known, F.col(c)).alias(c) for c in rows.columns])
+
+
 def merge_latest(
     current: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: str = "exported_at"
 ) -> DataFrame:

@@ -37,7 +37,6 @@ from cohortlens.sources.exports import (
 from cohortlens.sources.tables import (
     CurrentTable,
     VersionedTable,
-    distinct_dates,
     list_children,
     path_exists,
     replace_output,
@@ -342,11 +341,9 @@ class ReportRefresher:
         """Apply one batch of raw export rows (cohort rows tagged with ``os``)."""
         cohorts = validate.valid_cohort_rows(cohort_batch).select(*COHORT_CURRENT_COLUMNS)
         spend = validate.valid_spend_rows(spend_batch).select(*SPEND_CURRENT_COLUMNS)
-        dates = distinct_dates(cohorts.select("date").unionByName(spend.select("date")))
+        dates = self.cohorts.merge(cohorts) | self.spend.merge(spend)
         if not dates and self.published.exists():
             return
-        self.cohorts.merge(cohorts)
-        self.spend.merge(spend)
         pipe = latest_pipeline_from_tables(self.cohorts.read(dates), self.spend.read(dates), self.countries, self.cfg)
         self.published.replace(pipe.campaign_report.select(*REFRESH_COLUMNS), dates)
         applied = cohorts.select("exported_at").unionByName(spend.select("exported_at"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pyspark.sql import types as T
 
 # Partition column of stored dates; the rows themselves keep ``date``.
 STORED_DATE = "stored_date"
+# Rows of one date that a task sorts and writes, about.
+TASK_ROWS = 500_000
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -167,16 +170,19 @@ class CurrentTable:
 
     def replace(self, rows: DataFrame, dates: Collection[dt.date] | None = None) -> None:
         """Make ``rows`` all that the table has of ``dates``, or of all dates; one without rows disappears."""
+        stored = rows.select(*self.columns).withColumn(STORED_DATE, F.col(self.by))
+        self._publish(stored.hint("rebalance", STORED_DATE), dates)
+
+    def _publish(self, stored: DataFrame, dates: Collection[dt.date] | None) -> None:
+        """Write rows, dealt to tasks by ``STORED_DATE``, and name their folders in a new manifest."""
         folders, _ = self._published() if self.exists() else ({}, None)
-        rows = rows.select(*self.columns)
         folder = f"data/{uuid.uuid4().hex}"
-        stored = rows.withColumn(STORED_DATE, F.col(self.by)).hint("rebalance", STORED_DATE)
         stored.write.partitionBy(STORED_DATE).parquet(f"{self.path}/{folder}")
         kept = {date: old for date, old in folders.items() if dates is not None and date not in dates}
         for name in list_children(self.spark, f"{self.path}/{folder}"):
             if name.startswith(f"{STORED_DATE}="):
                 kept[dt.date.fromisoformat(name.split("=", 1)[1])] = f"{folder}/{name}"
-        entries = [(None, rows.schema.json()), *sorted(kept.items())]
+        entries = [(None, stored.drop(STORED_DATE).schema.json()), *sorted(kept.items())]
         self.manifest.write_next(self.spark.createDataFrame(entries, "date date, folder string").coalesce(1))
         self._remove_replaced(set(folders.values()) - set(kept.values()))
         self._written |= {f for f in kept.values() if f.startswith(f"{folder}/")}
@@ -189,23 +195,34 @@ class CurrentTable:
         self._replaced = sorted(replaced & self._written)
         self._written -= replaced
 
-    def merge(self, batch: DataFrame) -> None:
-        """Add a batch, keeping the latest row per key (see ``latest_per_key``).
+    def merge(self, batch: DataFrame) -> set[dt.date]:
+        """Add a batch, keeping the latest row per key (see ``latest_per_key``); returns its dates.
 
         Applying a batch again leaves the table unchanged, and so does an
-        older export that arrives late.
+        older export that arrives late. Rows are moved and sorted by key once,
+        both to find the latest of each key and to write them by date; a date
+        with very many rows is dealt to several tasks.
         """
-        from cohortlens.operators.current import latest_per_key
+        from cohortlens.operators.current import latest_of_dealt
 
         rows = batch.select(*self.columns).where(F.col(self.by).isNotNull())
-        dates = distinct_dates(rows, self.by)
+        sizes = rows_by_date(rows, self.by)
+        dates = set(sizes)
         if self.exists():
             if not dates:
-                return
-            rows = self.read(dates).unionByName(rows)
-        self.replace(latest_per_key(rows, self.keys), dates)
-
-
-def distinct_dates(rows: DataFrame, column: str = "date") -> set[dt.date]:
-    """The dates that some rows have: one value per day, however many rows there are."""
-    return {r[0] for r in rows.select(column).where(F.col(column).isNotNull()).distinct().collect()}
+                return dates
+            before = self.read(dates)
+            sizes.update(rows_by_date(before, self.by))
+            rows = before.unionByName(rows)
+        large = [F.lit(x) for date, n in sizes.items() if n > TASK_ROWS for x in (date, -(-n // TASK_ROWS))]
+        shares = F.coalesce(F.create_map(*large)[F.col(self.by)], F.lit(1)) if large else F.lit(1)
+        share = F.pmod(F.xxhash64(*self.keys), shares)
+        dealt = rows.withColumns({STORED_DATE: F.col(self.by), "_share": share}).repartition(STORED_DATE, "_share")
+        latest = latest_of_dealt(dealt, (STORED_DATE, "_share", *self.keys))
+        self._publish(latest.select(*self.columns, STORED_DATE), dates)
+        return dates
+
+
+def rows_by_date(rows: DataFrame, column: str = "date") -> Counter[dt.date]:
+    """How many rows each date has: one value per day is collected, however many rows there are."""
+    return Counter(dict(rows.where(F.col(column).isNotNull()).groupBy(column).count().collect()))

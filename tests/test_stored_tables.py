@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import queries as q
 from cohortlens.plans import weekly
-from cohortlens.sources import validate
+from cohortlens.operators.current import current_spend
+from cohortlens.sources import tables, validate
 from cohortlens.sources.exports import ExportLocations
 from cohortlens.sources.tables import VersionedTable
 from cohortlens.streaming import ingest
@@ -67,6 +68,22 @@ def test_streams_take_folder_exports_in_several_batches(spark, sf_small, scratch
     assert _bag(weekly.cohort_table(spark, f"{scratch}/t").read()) == _bag(q.cohort_latest_upsert(spark, sf_small))
 
 
+def test_a_large_date_is_merged_by_several_tasks(spark, sf_small, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 40, raising=False)
+    rows = validate.valid_spend_rows(q.pipeline(spark, sf_small).raw.spend).withColumn("date", F.lit("2018-07-04").cast("date"))
+    table = weekly.spend_table(spark, scratch)
+    table.merge(rows.where("cost > 50"))
+    table.merge(rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.merge(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(table.read().inputFiles()) > 1
+    keys = [*weekly.SPEND_KEY, "exported_at"]
+    assert _bag(table.read().select(*keys)) == _bag(current_spend(rows).select(*keys))
+
+
 def test_publishing_empty_exports(spark, sf_small, scratch):
     for name in EXPORTS:
         spark.read.parquet(f"{sf_small}/{name}.parquet").limit(0).write.parquet(f"{scratch}/in/{name}.parquet")
