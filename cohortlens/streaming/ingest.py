@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.config import ANDROID, DEFAULT_CONFIG, IOS, ReportConfig
 from cohortlens.functions.columns import parse_date, seconds_between_due_and_export
 from cohortlens.plans.weekly import ReportRefresher, cohort_table, refreshed_report_table, spend_table
+from cohortlens.session import new_work_dir
 from cohortlens.sources import validate
 from cohortlens.sources.exports import COHORT_EXPORT_SCHEMA, SPEND_EXPORT_SCHEMA
 
@@ -63,6 +64,14 @@ def _append_quarantine(rows: DataFrame, path: str, epoch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id:010d}")
 
 
+def _stored(batch: DataFrame) -> DataFrame:
+    """A batch as a stored table: it is computed once, and each use reads only the columns it needs."""
+    spark = batch.sparkSession
+    path = new_work_dir(spark, "stream-batch")
+    batch.write.parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
+
+
 def start_cohort_upsert(
     spark: SparkSession,
     landing: LandingFiles,
@@ -75,7 +84,7 @@ def start_cohort_upsert(
     table = cohort_table(spark, table_root)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        tagged = validate.tag_cohort_rows(batch).checkpoint()
+        tagged = _stored(validate.tag_cohort_rows(batch))
         _append_quarantine(
             tagged.where(F.col("reason").isNotNull()).select(*validate.COHORT_QUARANTINE_COLUMNS),
             quarantine_root,
@@ -99,7 +108,7 @@ def start_spend_upsert(
     table = spend_table(spark, table_root)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        tagged = validate.tag_spend_rows(batch).checkpoint()
+        tagged = _stored(validate.tag_spend_rows(batch))
         _append_quarantine(
             tagged.where(F.col("reason").isNotNull()).select(*validate.SPEND_QUARANTINE_COLUMNS),
             quarantine_root,
@@ -135,7 +144,7 @@ def start_report_stream(
     spend_cols = [f.name for f in SPEND_EXPORT_SCHEMA.fields]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.checkpoint()
+        rows = _stored(batch)
         refresher.refresh(
             rows.where(F.col("kind") == "cohort").select(*cohort_cols),
             rows.where(F.col("kind") == "spend").select(*spend_cols),

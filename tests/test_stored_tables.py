@@ -84,6 +84,21 @@ def test_a_large_date_is_merged_by_several_tasks(spark, sf_small, scratch, monke
     assert _bag(table.read().select(*keys)) == _bag(current_spend(rows).select(*keys))
 
 
+def test_a_stream_reads_and_checks_each_row_once(spark, sf_small, scratch, monkeypatch):
+    seen, tag = spark.sparkContext.accumulator(0), validate.tag_spend_rows
+
+    def counted(reason):
+        seen.add(1)
+        return reason
+
+    count = F.udf(counted, "string").asNondeterministic()
+    monkeypatch.setattr(validate, "tag_spend_rows", lambda rows: tag(rows).withColumn("reason", count("reason")))
+    ingest.start_spend_upsert(
+        spark, ingest.LandingFiles(sf_small), f"{scratch}/t", f"{scratch}/q", f"{scratch}/c"
+    ).awaitTermination()
+    assert seen.value == q.pipeline(spark, sf_small).raw.spend.count()
+
+
 def test_publishing_empty_exports(spark, sf_small, scratch):
     for name in EXPORTS:
         spark.read.parquet(f"{sf_small}/{name}.parquet").limit(0).write.parquet(f"{scratch}/in/{name}.parquet")
