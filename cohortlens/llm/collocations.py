@@ -5,11 +5,13 @@ that follow it (a suffix), the suffixes are dealt to tasks by their leading word
 task sorts its pointers to them word by word, by multikey three-way quicksort. Pointers
 equal in their first words end up in one partition, whose size is the count of that phrase;
 partitions below the least count are given up. What can't be frequent doesn't travel: sieves
-of a fixed size tell most rare words and pairs before the suffixes are dealt out.
+of bounded size tell most rare words, pairs and longer phrases before the suffixes are dealt
+out. A suffix ends where its phrase turns rare, and each task deals out equal ones as one row.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,34 +25,40 @@ from cohortlens.llm.tokens import Words, mixed, slices, word_hashes, words_of
 
 #: Most words of a phrase.
 LONGEST = 5
-#: Suffixes that one task sorts.
+#: Suffixes that one task sorts, or holds to merge equal ones.
 SORTED = 500_000
-#: A sieve has 2**CELLS bits.
-CELLS = 24
+#: A sieve has 2**CELLS bits, or up to 2**MOST_CELLS if more than 8 words would fall to each.
+CELLS, MOST_CELLS = 24, 27
+#: Cells whose counts travel in one row.
+BLOCK = 1 << 12
 
 #: Bytes that end a piece of text, and those between words.
 ENDS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 BETWEEN = ENDS | np.isin(np.arange(256), list(b" \t"))
 
 
-def _cell(ids: np.ndarray) -> np.ndarray:
-    return (ids >> np.uint64(64 - CELLS)).astype(np.int64)
+def _cell(ids: np.ndarray, bits: int) -> np.ndarray:
+    return (ids >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _pairs(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return mixed(one * np.uint64(0x9E3779B97F4A7C15) ^ two)
 
 
-def _sieve(cells: DataFrame) -> np.ndarray:
-    """A bit for each value of a column of cells; at most 2**CELLS values."""
-    bits = np.zeros(1 << CELLS, dtype=bool)
+def _sieve(cells: DataFrame, bits: int) -> np.ndarray:
+    """A bit for each value of a column of cells; at most 2**bits values."""
+    found = np.zeros(1 << bits, dtype=bool)
     for batch in cells.distinct().toArrow().to_batches():
-        bits[batch[0].to_numpy()] = True
-    return np.packbits(bits)
+        found[batch[0].to_numpy()] = True
+    return np.packbits(found)
+
+
+def _bits(sieve: np.ndarray) -> int:
+    return (8 * len(sieve)).bit_length() - 1
 
 
 def _among(sieve: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    cell = _cell(ids)
+    cell = _cell(ids, _bits(sieve))
     return (sieve[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -68,14 +76,20 @@ def _words(texts: pa.Array, langs: pa.Array) -> tuple[Words, np.ndarray, np.ndar
     return words, np.maximum(ids, np.uint64(1)), text, follows
 
 
+def _sliced(whole: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The texts and languages of a few documents at a time."""
+    for batch in whole:
+        for start, end in slices(batch["text"], 4 << 20):
+            part = batch.slice(start, end - start)
+            yield part["text"], part["lang"]
+
+
 def _each_slice(docs: DataFrame, schema: str, found: Callable[[pa.Array, pa.Array], dict]) -> DataFrame:
     """Runs a function over the texts and languages of a few documents at a time."""
 
     def batches(whole: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole:
-            for start, end in slices(batch["text"], 4 << 20):
-                part = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_pydict(found(part["text"], part["lang"]))
+        for texts, langs in _sliced(whole):
+            yield pa.RecordBatch.from_pydict(found(texts, langs))
 
     return docs.mapInArrow(batches, schema)
 
@@ -98,49 +112,107 @@ def pair_cells(docs: DataFrame, words: np.ndarray) -> DataFrame:
         _, ids, _, follows = _words(texts, langs)
         known = _among(words, ids)
         at = np.flatnonzero(follows[:-1] & known[:-1] & known[1:])
-        cells, n = np.unique(_cell(_pairs(ids[at], ids[at + 1])), return_counts=True)
+        cells, n = np.unique(_cell(_pairs(ids[at], ids[at + 1]), _bits(words)), return_counts=True)
         return {"cell": cells, "n": n}
 
     return _each_slice(docs, "cell long, n long", count).groupBy("cell").agg(F.sum("n").alias("n"))
 
 
+def _runs(texts: pa.Array, langs: pa.Array, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word ids, and whether each word and the next are a pair that passes both sieves;
+    LONGEST words that pair with nothing follow."""
+    _, ids, _, follows = _words(texts, langs)
+    known = np.append(_among(words, ids), False)
+    ids = np.append(ids, np.zeros(LONGEST, np.uint64))
+    kept = np.zeros(len(ids), dtype=bool)
+    at = np.flatnonzero(follows & known[:-1] & known[1:])
+    kept[at] = _among(pairs, _pairs(ids[at], ids[at + 1]))
+    return ids, kept
+
+
+def longer_cells(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, least: int) -> DataFrame:
+    """Each ``cell`` in which phrases of 3 to LONGEST words fall `least` times or more.
+
+    Only phrases count whose words and pairs pass their sieves. A task counts up to `least`
+    in a table of fixed size, however many phrases it meets.
+    """
+    small, bits = np.min_scalar_type(least), _bits(pairs)
+
+    def count(whole: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << bits, dtype=small)
+        for texts, langs in _sliced(whole):
+            ids, kept = _runs(texts, langs, words, pairs)
+            at = np.flatnonzero(kept)
+            phrase = _pairs(ids[at], ids[at + 1])
+            for i in range(2, LONGEST):
+                alive = kept[at + i - 1]
+                at = at[alive]
+                phrase = _pairs(phrase[alive], ids[at + i])
+                cells, n = np.unique(_cell(phrase, bits), return_counts=True)
+                counts[cells] = np.minimum(counts[cells] + n, least)
+        blocks = counts.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_pydict({"block": used, "counts": pa.array([blocks[b].tobytes() for b in used], pa.binary())})
+
+    def add(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(group["counts"].to_pylist()), dtype=small).reshape(-1, BLOCK)
+        return pa.table({"cell": key[0].as_py() * BLOCK + np.flatnonzero(counts.sum(axis=0, dtype=np.int64) >= least)})
+
+    return docs.mapInArrow(count, "block long, counts binary").groupBy("block").applyInArrow(add, "cell long")
+
+
 SUFFIX = [f"w{i}" for i in range(LONGEST)]
 
 
-def suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, crowded: np.ndarray, tasks: int) -> DataFrame:
-    """The words from every position on, up to the first pair that is rare, and how often a slice has them.
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of some tables of rows, and how often each occurs in all."""
+    rows, n = np.concatenate([r for r, _ in parts], axis=1), np.concatenate([n for _, n in parts])
+    _, first, same = np.unique(functools.reduce(_pairs, rows), return_index=True, return_inverse=True)
+    return rows[:, first], np.bincount(same, n, len(first)).astype(np.int64)
+
+
+def suffixes(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, longer: np.ndarray, crowded: np.ndarray, tasks: int) -> DataFrame:
+    """The words from every position on, up to where a sieve tells that their phrase is rare, and how often they occur.
 
     ``task`` follows from the first two words. If these are crowded, it follows from the
     first three, and ``least_words`` says that the phrase of two is counted elsewhere.
     """
+    most = SORTED
 
-    def deal(texts: pa.Array, langs: pa.Array) -> dict:
-        _, ids, _, follows = _words(texts, langs)
-        pair = np.zeros(len(ids), dtype=np.uint64)
-        pair[:-1] = _pairs(ids[:-1], ids[1:])
-        known = _among(words, ids)
-        kept = follows & _among(pairs, pair) & known
-        kept[:-1] &= known[1:]
-        kept, ids = np.append(kept, np.zeros(LONGEST, bool)), np.append(ids, np.zeros(LONGEST, np.uint64))
+    def cut(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, kept = _runs(texts, langs, words, pairs)
         at = np.flatnonzero(kept)
-        rows, alive, whole = [ids[at]], np.ones(len(at), dtype=bool), ids[at]
-        for i in range(1, LONGEST):
-            alive = alive & kept[at + i - 1]
-            rows.append(np.where(alive, ids[at + i], np.uint64(0)))
-            whole = _pairs(whole, rows[-1])
-        _, first, n = np.unique(whole, return_index=True, return_counts=True)
-        rows, pair = np.array([r[first] for r in rows]).reshape(LONGEST, -1), pair[at[first]]
-        busy = _among(crowded, pair)
-        longer = np.flatnonzero(busy & (rows[2] > 0))
-        short = rows.copy()
-        short[2:, busy] = 0
-        every = np.concatenate([short, rows[:, longer]], axis=1)
-        task = np.concatenate([pair, _pairs(pair[longer], rows[2, longer])]) % np.uint64(tasks)
-        least = np.repeat([2, 3], [len(first), len(longer)])
-        return {"task": task.astype(np.int64), "least_words": least, "n": np.append(n, n[longer]), **dict(zip(SUFFIX, every.view(np.int64)))}
+        rows = np.zeros((1 + LONGEST, len(at)), dtype=np.uint64)
+        rows[0], rows[1], rows[2] = 2, ids[at], ids[at + 1]
+        phrase, alive = _pairs(rows[1], rows[2]), np.ones(len(at), dtype=bool)
+        busy = _among(crowded, phrase)
+        for i in range(2, LONGEST):
+            phrase = _pairs(phrase, ids[at + i])
+            alive &= kept[at + i - 1] & _among(longer, phrase)
+            rows[1 + i, alive] = ids[at + i][alive]
+        apart = rows[:, busy & (rows[3] > 0)]
+        apart[0] = 3
+        rows[3:, busy] = 0
+        return _merged([(r, np.ones(r.shape[1])) for r in (rows, apart)])
+
+    def dealt(rows: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        pair = _pairs(rows[1], rows[2])
+        task = np.where(rows[0] == 2, pair, _pairs(pair, rows[3])) % np.uint64(tasks)
+        return pa.RecordBatch.from_pydict({"task": task.view(np.int64), "least_words": rows[0].view(np.int64), "n": n, **dict(zip(SUFFIX, rows[1:].view(np.int64)))})
+
+    def deal(whole: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for texts, langs in _sliced(whole):
+            held.append(cut(texts, langs))
+            if sum(len(n) for _, n in held) > most:
+                held = [_merged(held)]
+                if len(held[0][1]) > most // 2:
+                    yield dealt(*held.pop())
+        if held:
+            yield dealt(*_merged(held))
 
     columns = ", ".join(f"{c} long" for c in ("task", "least_words", "n", *SUFFIX))
-    return _each_slice(docs, columns, deal)
+    return docs.mapInArrow(deal, columns)
 
 
 def frequent(suffix: np.ndarray, n: np.ndarray, least: int, least_words: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -169,9 +241,12 @@ def frequent(suffix: np.ndarray, n: np.ndarray, least: int, least_words: int) ->
 
 def phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """Every phrase (``words``, ids) of 2 to LONGEST words with its count ``a``, if at least `least`."""
-    sieve = _sieve(words.select(F.shiftrightunsigned("id", 64 - CELLS)))
+    bits = min(MOST_CELLS, max(CELLS, ((words.agg(F.sum("n")).first()[0] or 0) // 8).bit_length()))
+    sieve = _sieve(words.select(F.shiftrightunsigned("id", 64 - bits)), bits)
     cells = stored(pair_cells(docs, sieve).where(F.col("n") >= least), "pairs")
-    pairs, crowded = _sieve(cells.select("cell")), _sieve(cells.where(F.col("n") > SORTED).select("cell"))
+    pairs, crowded = _sieve(cells.select("cell"), bits), _sieve(cells.where(F.col("n") > SORTED).select("cell"), bits)
+    merging = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)  # a phrase travels once from each task
+    longer = _sieve(longer_cells(merging, sieve, pairs, least), bits)
     tasks = 1 + (cells.agg(F.sum("n")).first()[0] or 0) // SORTED
 
     def sort(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
@@ -179,7 +254,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
         found = list(frequent(suffix, group["n"].to_numpy(), least, key[1].as_py()))
         return pa.table({"words": pa.array([w.view(np.int64) for w, _ in found], pa.list_(pa.int64())), "a": pa.array([n for _, n in found], pa.int64())})
 
-    return suffixes(docs, sieve, pairs, crowded, tasks).groupBy("task", "least_words").applyInArrow(sort, "words array<long>, a long")
+    return suffixes(merging, sieve, pairs, longer, crowded, tasks).groupBy("task", "least_words").applyInArrow(sort, "words array<long>, a long")
 
 
 def _part(start: Column | int, length: Column) -> Column:
@@ -188,7 +263,7 @@ def _part(start: Column | int, length: Column) -> Column:
 
 def spelled(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The text (``word``) of each of some word ids."""
-    sieve = _sieve(ids.select(F.shiftrightunsigned("id", 64 - CELLS)))
+    sieve = _sieve(ids.select(F.shiftrightunsigned("id", 64 - CELLS)), CELLS)
 
     def spell(texts: pa.Array, langs: pa.Array) -> dict:
         words, ids, _, _ = _words(texts, langs)

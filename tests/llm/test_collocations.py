@@ -63,5 +63,23 @@ def test_rare_partitions_are_given_up():
     assert found == {(7, 1): 3, (7, 2): 9}
 
 
+def test_suffixes_end_where_their_phrase_turns_rare(spark, monkeypatch):
+    dealt, suffixes = [], collocations.suffixes
+    monkeypatch.setattr(collocations, "suffixes", lambda *given: dealt.append(suffixes(*given)) or dealt[-1])
+    rng = random.Random(5)
+    rows = [(" ".join(f"w{rng.randrange(30)}" for _ in range(1000)), "en") for _ in range(40)]
+    got = collocations.collocations(spark.createDataFrame(rows, "text string, lang string").coalesce(1), least=15).collect()
+    assert sorted(map(tuple, got)) == plain(rows, 15, 2000)
+    assert dealt[0].count() <= 30 * 30  # each pair is frequent and hardly any longer phrase
+
+
+def test_crowded_sieves_lose_and_add_nothing(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "CELLS", 12)
+    rng = random.Random(6)
+    rows = [(" ".join(f"w{int(rng.paretovariate(0.5)) % 900}" for _ in range(1000)), "en") for _ in range(50)]
+    got = collocations.collocations(spark.createDataFrame(rows, "text string, lang string"), least=15).collect()
+    assert sorted(map(tuple, got)) == plain(rows, 15, 2000)
+
+
 def test_no_rows(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
